@@ -64,3 +64,27 @@ def valid_trip(df: DataFrame) -> DataFrame:
 def clean_trips(raw: DataFrame) -> DataFrame:
     """Raw trips to silver: rename, cast, project and filter in one narrow stage."""
     return valid_trip(rename_cast(raw))
+
+
+# Reference SQL (DuckDB dialect) for the silver trips, over a view named taxi_trips.
+SILVER_TRIPS_SQL = """
+SELECT TRY_CAST(VendorID AS INTEGER) AS vendor_id,
+       CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
+       CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
+       TRY_CAST(passenger_count AS INTEGER) AS passenger_count,
+       CAST(trip_distance AS DOUBLE) AS trip_distance,
+       TRY_CAST(RatecodeID AS INTEGER) AS rate_code_id,
+       TRY_CAST(PULocationID AS INTEGER) AS pu_location_id,
+       TRY_CAST(DOLocationID AS INTEGER) AS do_location_id,
+       TRY_CAST(payment_type AS INTEGER) AS payment_type_id,
+       CAST(fare_amount AS DOUBLE) AS fare_amount,
+       CAST(extra AS DOUBLE) AS extra,
+       CAST(mta_tax AS DOUBLE) AS mta_tax,
+       CAST(tip_amount AS DOUBLE) AS tip_amount,
+       CAST(tolls_amount AS DOUBLE) AS tolls_amount,
+       CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
+       CAST(total_amount AS DOUBLE) AS total_amount,
+       CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge
+FROM taxi_trips
+WHERE trip_distance > 0 AND total_amount > 0
+"""

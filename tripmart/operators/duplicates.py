@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.schemas import RAW_TRIP_COLUMNS
+
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """rows, distinct_rows, repeated_groups and extra_copies of a table."""
@@ -28,3 +30,15 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
 def dedup_records(raw: DataFrame) -> DataFrame:
     """One copy of each distinct record, all columns unchanged."""
     return raw.dropDuplicates()
+
+
+# Reference SQL (DuckDB dialect) over a view named taxi_trips.
+DUPLICATE_REPORT_SQL = f"""
+WITH g AS (SELECT count(*) AS n FROM taxi_trips GROUP BY {", ".join(RAW_TRIP_COLUMNS)})
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS extra_copies
+FROM g
+"""
+
+DEDUP_RECORDS_SQL = "SELECT DISTINCT * FROM taxi_trips"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import rint_cents
+from tripmart.operators.cleaning import SILVER_TRIPS_SQL
 from tripmart.functions.temporal import pickup_hour, weekday_monday0
 from tripmart.schemas import FEATURE_COLUMNS, LABEL_COLUMN, TRAINING_COLUMNS
 
@@ -90,24 +91,26 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def growth_curve(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
     """Test RMSE of the forest made of its first t trees, for t = 1 .. number of trees.
 
-    Every tree scores the test rows in the same pass; running means of the
-    per-tree estimates give each prefix forest's estimate, and one
-    aggregation computes all the errors.
+    Every tree scores the test rows in the same pass and the per-tree
+    estimates are gathered into one array; running sums over it give each
+    prefix forest's mean estimate, and one aggregation computes all errors.
     """
     assembler, forest = model.stages[0], model.stages[-1]
-    df = assembler.transform(test_rows.select(*TRAINING_COLUMNS))
+    df = assembler.transform(test_rows.select(LABEL_COLUMN, *FEATURE_COLUMNS))
     trees = forest.trees
+    n = len(trees)
     for i, tree in enumerate(trees):
         df = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(df)
-    running = None
-    sums = []
-    for i in range(len(trees)):
-        running = F.col(f"_t{i}") if running is None else running + F.col(f"_t{i}")
-        sums.append(running)
-    label = F.col(LABEL_COLUMN).cast("double")
-    aggs = [F.sqrt(F.avg(F.pow(label - s / F.lit(float(t + 1)), 2))).alias(f"r{t + 1}") for t, s in enumerate(sums)]
-    row = df.agg(*aggs)
-    n = len(trees)
+    per_tree = df.select(F.col(LABEL_COLUMN).cast("double").alias("y"),
+                         F.array(*[F.col(f"_t{i}") for i in range(n)]).alias("p"))
+    running = per_tree.select(
+        "y",
+        F.transform("p", lambda _, i: F.aggregate(F.slice("p", 1, i + 1), F.lit(0.0), lambda a, b: a + b)).alias("cs"),
+    )
+    row = running.agg(
+        *[F.sqrt(F.avg(F.pow(F.col("y") - F.col("cs")[t] / F.lit(float(t + 1)), 2))).alias(f"r{t + 1}")
+          for t in range(n)]
+    )
     return row.select(
         F.stack(F.lit(n), *[x for t in range(1, n + 1) for x in (F.lit(t), F.col(f"r{t}"))]).alias("trees", "rmse")
     )
@@ -116,3 +119,20 @@ def growth_curve(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
 def priced(prediction: F.Column, reason: F.Column) -> F.Column:
     """The estimate rounded to cents (halves to even), NULL when the request has a reason."""
     return F.when(reason.isNull(), rint_cents(prediction))
+
+
+# Reference SQL (DuckDB dialect) for the training rows, over a view named taxi_trips.
+TRAINING_ROWS_SQL = f"""
+WITH silver AS ({SILVER_TRIPS_SQL}),
+r AS (SELECT trip_distance, pu_location_id, do_location_id, passenger_count,
+             CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+             CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS pickup_day_of_week, total_amount
+      FROM silver)
+SELECT * FROM r
+WHERE trip_distance IS NOT NULL AND NOT isnan(trip_distance) AND pu_location_id IS NOT NULL
+  AND do_location_id IS NOT NULL AND passenger_count IS NOT NULL AND pickup_hour IS NOT NULL
+  AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+  AND total_amount BETWEEN 2.5 AND 200 AND trip_distance > 0.1 AND trip_distance < 200
+"""
+
+TRAINING_ROW_COUNT_SQL = f"SELECT count(*) AS rows FROM ({TRAINING_ROWS_SQL})"

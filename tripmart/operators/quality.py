@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_fact_decimal
+from tripmart.operators.cleaning import SILVER_TRIPS_SQL
 from tripmart.operators.sizing import key_set
 from tripmart.schemas import CODE_TABLES, MONEY_COLUMNS, TRIP_REFERENCES
 
@@ -180,3 +181,76 @@ def raw_quality_summary(raw: DataFrame, zones: DataFrame, vendors: DataFrame, mo
     flags = raw_rule_flags(raw, zones, vendors, month)
     row = flags.agg(*[F.count_if(F.col(r)).alias(r) for r in RAW_RULES])
     return _unpivot(row, [(r,) for r in RAW_RULES], RAW_RULES, ["rule", "rows"])
+
+
+# Reference SQL (DuckDB dialect) for the checks. Views: taxi_trips and the code tables.
+NOT_NULL_CHECK_SQL = f"""
+WITH silver AS ({SILVER_TRIPS_SQL})
+SELECT 'fact_taxi_trips' AS table_name, 'pickup_datetime' AS column_name,
+       count(*) FILTER (WHERE pickup_datetime IS NULL) AS nulls FROM silver
+UNION ALL SELECT 'fact_taxi_trips', 'dropoff_datetime', count(*) FILTER (WHERE dropoff_datetime IS NULL) FROM silver
+UNION ALL SELECT 'fact_taxi_trips', 'total_amount',
+       count(*) FILTER (WHERE TRY_CAST(total_amount AS DECIMAL(10,2)) IS NULL) FROM silver
+UNION ALL SELECT 'borough', 'name', count(*) FILTER (WHERE name IS NULL) FROM boroughs
+UNION ALL SELECT 'vendor', 'name', count(*) FILTER (WHERE name IS NULL) FROM vendor_codes
+UNION ALL SELECT 'payment_type', 'description', count(*) FILTER (WHERE description IS NULL) FROM payment_codes
+UNION ALL SELECT 'rate_code', 'description', count(*) FILTER (WHERE description IS NULL) FROM rate_codes
+"""
+
+KEY_UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{src}' AS table_name, CAST({key} AS INTEGER) AS key_value, count(*) AS copies FROM {src} "
+    f"GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"
+    for src, (_, key, _, _) in CODE_TABLES.items()
+)
+
+FOREIGN_KEY_CHECK_SQL = f"WITH silver AS ({SILVER_TRIPS_SQL})\n" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{ref}' AS reference, CAST({col} AS INTEGER) AS code, count(*) AS rows FROM silver "
+        f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL) "
+        f"GROUP BY {col}"
+        for ref, col, table, key, _ in TRIP_REFERENCES
+    ]
+    + [
+        "SELECT 'zones.borough_id', CAST(borough_id AS INTEGER), count(*) FROM zones "
+        "WHERE borough_id IS NOT NULL AND borough_id NOT IN "
+        "(SELECT borough_id FROM boroughs WHERE borough_id IS NOT NULL) GROUP BY borough_id"
+    ]
+)
+
+WIDTH_CHECK_SQL = f"WITH silver AS ({SILVER_TRIPS_SQL})\n" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{src}' AS table_name, '{label}' AS column_name, "
+        f"count(*) FILTER (WHERE length({label}) > {width}) AS violations FROM {src}"
+        for src, (_, _, label, width) in CODE_TABLES.items()
+    ]
+    + [
+        f"SELECT 'silver', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND TRY_CAST({c} AS DECIMAL(10,2)) IS NULL) "
+        "FROM silver"
+        for c in MONEY_COLUMNS
+    ]
+)
+
+_RAW_RULE_SQL = {
+    "null_pickup": "tpep_pickup_datetime IS NULL",
+    "dropoff_before_pickup": "tpep_dropoff_datetime < tpep_pickup_datetime",
+    "pickup_outside_month": "tpep_pickup_datetime < TIMESTAMP '2025-11-01 00:00:00' "
+                            "OR tpep_pickup_datetime >= TIMESTAMP '2025-12-01 00:00:00'",
+    "null_pickup_zone": "PULocationID IS NULL",
+    "unknown_zone": "(PULocationID IS NOT NULL AND PULocationID NOT IN (SELECT zone_id FROM zones "
+                    "WHERE zone_id IS NOT NULL)) OR (DOLocationID IS NOT NULL AND DOLocationID NOT IN "
+                    "(SELECT zone_id FROM zones WHERE zone_id IS NOT NULL))",
+    "unknown_vendor": "VendorID IS NOT NULL AND VendorID NOT IN (SELECT vendor_id FROM vendor_codes "
+                      "WHERE vendor_id IS NOT NULL)",
+    "passengers_out_of_range": "passenger_count < 1 OR passenger_count > 6",
+    "nonpositive_distance": "trip_distance <= 0",
+    "nan_distance": "isnan(trip_distance)",
+    "distance_over_200": "trip_distance > 200 AND NOT isnan(trip_distance)",
+    "nonpositive_total": "total_amount <= 0",
+    "nan_total": "isnan(total_amount)",
+    "total_over_200": "total_amount > 200 AND NOT isnan(total_amount)",
+}
+
+RAW_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE coalesce({cond}, false)) AS rows FROM taxi_trips"
+    for rule, cond in _RAW_RULE_SQL.items()
+)

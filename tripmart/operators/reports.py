@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import cents
 from tripmart.functions.temporal import pickup_hour, weekday_monday0
 from tripmart.operators.sizing import small_side
+from tripmart.operators.warehouse import with_fact
 from tripmart.schemas import AIRPORT_ZONES
 
 _DOUBLE = "double"
@@ -317,20 +318,166 @@ def fare_density(fact: DataFrame, points: int = 200, bins: int = 50) -> DataFram
         return spark.createDataFrame([], schema)
     s, lo, hi = float(stats["s"]), float(stats["lo"]), float(stats["hi"])
     h = s * n ** (-0.2)
-    step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
     per_value = values.groupBy(F.col("v").cast(_DOUBLE).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     spread = per_value.select(
         "v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     ).select(
         "point",
-        (F.col("c") * F.exp(-F.pow(F.lit(lo) + F.col("point") * F.lit(step) - F.col("v"), 2) / F.lit(2 * h * h)))
+        (F.col("c") * F.exp(-F.pow(F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(float(points - 1))
+                                   - F.col("v"), 2) / F.lit(2 * h * h)))
         .alias("k"),
     )
     dens = spread.groupBy("point").agg((F.sum("k") / F.lit(norm)).alias("density"))
     return dens.select(
         F.col("point").cast("int").alias("point"),
-        (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+        (F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(float(points - 1))).alias("x"),
         "density",
         (F.col("density") * F.lit(n * (hi - lo) / bins)).alias("scaled_count"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the fact built by ``with_fact``.
+_ZONE_BOROUGH = "SELECT z.zone_id, b.name AS borough FROM zones z JOIN boroughs b ON z.borough_id = b.borough_id"
+
+BOROUGH_VOLUME_SQL = with_fact(f"""
+SELECT zb.borough, count(*) AS trips
+FROM fact f JOIN ({_ZONE_BOROUGH}) zb ON f.pu_location_id = zb.zone_id
+GROUP BY zb.borough ORDER BY trips DESC, borough
+""")
+
+HOURLY_VOLUME_SQL = with_fact("""
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips FROM fact GROUP BY 1 ORDER BY 1
+""")
+
+BOROUGH_HOUR_COUNTS_SQL = with_fact(f"""
+SELECT zb.borough, CAST(hour(f.pickup_datetime) AS INTEGER) AS hour, count(*) AS trips
+FROM fact f JOIN ({_ZONE_BOROUGH}) zb ON f.pu_location_id = zb.zone_id GROUP BY 1, 2
+""")
+
+BOROUGH_FLOWS_SQL = with_fact(f"""
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips
+FROM fact f JOIN ({_ZONE_BOROUGH}) p ON f.pu_location_id = p.zone_id
+JOIN ({_ZONE_BOROUGH}) d ON f.do_location_id = d.zone_id GROUP BY 1, 2
+""")
+
+PAYMENT_MIX_SQL = with_fact(f"""
+SELECT t.borough, t.payment_type_id, pc.description, t.trips,
+       t.trips / sum(t.trips) OVER (PARTITION BY t.borough) AS share
+FROM (SELECT zb.borough, f.payment_type_id, count(*) AS trips
+      FROM fact f JOIN ({_ZONE_BOROUGH}) zb ON f.pu_location_id = zb.zone_id GROUP BY 1, 2) t
+LEFT JOIN payment_codes pc ON t.payment_type_id = pc.payment_type_id
+""")
+
+FARE_QUANTILES_SQL = with_fact(f"""
+, v AS (
+  SELECT zb.borough, f.total_amount, count(*) AS n
+  FROM fact f JOIN ({_ZONE_BOROUGH}) zb ON f.pu_location_id = zb.zone_id
+  WHERE f.total_amount IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT borough, total_amount,
+         sum(n) OVER (PARTITION BY borough ORDER BY total_amount) AS cum,
+         sum(n) OVER (PARTITION BY borough) AS trips
+  FROM v)
+SELECT borough, CAST(max(trips) AS BIGINT) AS trips,
+       min(total_amount) FILTER (WHERE cum >= (trips * 50 + 99) // 100) AS p50,
+       min(total_amount) FILTER (WHERE cum >= (trips * 90 + 99) // 100) AS p90,
+       min(total_amount) FILTER (WHERE cum >= (trips * 99 + 99) // 100) AS p99
+FROM r GROUP BY borough
+""")
+
+ZONE_HOUR_DEMAND_SQL = with_fact("""
+SELECT pu_location_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM fact WHERE pu_location_id IS NOT NULL GROUP BY 1, 2
+""")
+
+WEEKDAY_HOUR_PROFILE_SQL = with_fact("""
+SELECT CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS weekday, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips, avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM fact GROUP BY 1, 2
+""")
+
+DAILY_TRIP_SUMMARY_SQL = with_fact("""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_distance, avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM fact GROUP BY 1
+""")
+
+VENDOR_SUMMARY_SQL = with_fact("""
+SELECT vendor_id, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM fact GROUP BY 1
+""")
+
+FARE_PER_MILE_SQL = with_fact("""
+SELECT rate_code_id, count(*) AS trips,
+       avg(CAST(fare_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE)) AS avg_fare_per_mile,
+       avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM fact WHERE trip_distance > 0 GROUP BY 1
+""")
+
+AIRPORT_TRIP_SUMMARY_SQL = with_fact("""
+SELECT zone_id, direction, count(*) AS trips, avg(CAST(total_amount AS DOUBLE)) AS avg_total,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM (SELECT pu_location_id AS zone_id, 'pickup' AS direction, total_amount, trip_distance FROM fact
+      UNION ALL
+      SELECT do_location_id, 'dropoff', total_amount, trip_distance FROM fact) t
+WHERE zone_id IN (1, 132, 138) GROUP BY 1, 2
+""")
+
+ROUTE_DISTANCE_STATS_SQL = with_fact("""
+SELECT pu_location_id, do_location_id, count(*) AS trips, min(trip_distance) AS min_distance,
+       max(trip_distance) AS max_distance,
+       CAST(((2 * sum(CAST(trip_distance * 100 AS BIGINT)) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(10,2)) AS avg_distance
+FROM fact
+WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL AND trip_distance IS NOT NULL
+GROUP BY 1, 2
+""")
+
+ROUTE_FARE_STATS_SQL = with_fact("""
+SELECT pu_location_id, do_location_id, count(*) AS trips, avg(CAST(total_amount AS DOUBLE)) AS avg_total,
+       avg(CASE WHEN trip_distance > 0 THEN CAST(fare_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE) END)
+         AS avg_fare_per_mile
+FROM fact WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL GROUP BY 1, 2
+""")
+
+BUSIEST_ROUTES_SQL = with_fact("""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pu_location_id, do_location_id) AS INTEGER) AS rank,
+       pu_location_id, do_location_id, trips
+FROM (SELECT pu_location_id, do_location_id, count(*) AS trips FROM fact
+      WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL GROUP BY 1, 2) t
+ORDER BY trips DESC, pu_location_id, do_location_id LIMIT 20
+""")
+
+_FARE_VALUES = "SELECT total_amount AS v FROM fact WHERE total_amount > 0 AND total_amount < 200"
+
+FARE_HISTOGRAM_SQL = with_fact(f"""
+, vals AS ({_FARE_VALUES}),
+s AS (SELECT CAST(min(v) * 100 AS BIGINT) AS lo0, CAST(max(v) * 100 AS BIGINT) AS hi0 FROM vals),
+e AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 50 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 50 ELSE hi0 END AS hi
+      FROM s WHERE lo0 IS NOT NULL),
+c AS (SELECT least((50 * (CAST(v * 100 AS BIGINT) - lo)) // (hi - lo), 49) AS bin, count(*) AS trips
+      FROM vals, e GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, e.lo / 100.0 + g.bin * ((e.hi - e.lo) / 100.0 / 50) AS bin_low,
+       e.lo / 100.0 + (g.bin + 1) * ((e.hi - e.lo) / 100.0 / 50) AS bin_high, coalesce(c.trips, 0) AS trips
+FROM e, (SELECT range AS bin FROM range(50)) g LEFT JOIN c ON g.bin = c.bin
+""")
+
+FARE_DENSITY_SQL = with_fact(f"""
+, vals AS ({_FARE_VALUES}),
+s AS (SELECT count(*) AS n, stddev_samp(CAST(v AS DOUBLE)) AS sd, CAST(min(v) AS DOUBLE) AS lo,
+             CAST(max(v) AS DOUBLE) AS hi FROM vals),
+k AS (SELECT n, lo, hi, sd * pow(n, -0.2) AS h FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT range AS point FROM range(200)),
+d AS (SELECT CAST(v AS DOUBLE) AS v, count(*) AS c FROM vals GROUP BY 1),
+dens AS (
+  SELECT g.point, k.lo + g.point * (k.hi - k.lo) / 199 AS x,
+         sum(d.c * exp(-pow(k.lo + g.point * (k.hi - k.lo) / 199 - d.v, 2) / (2 * k.h * k.h)))
+           / (k.n * k.h * sqrt(2 * pi())) AS density,
+         any_value(k.n) AS n, any_value(k.hi - k.lo) AS span
+  FROM g, k, d GROUP BY g.point, k.lo, k.hi, k.h, k.n)
+SELECT CAST(point AS INTEGER) AS point, x, density, density * n * span / 50 AS scaled_count FROM dens
+""")

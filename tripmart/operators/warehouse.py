@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_fact_decimal
+from tripmart.operators.cleaning import SILVER_TRIPS_SQL
 from tripmart.operators.sizing import key_set
 from tripmart.schemas import CODE_TABLES, MONEY_COLUMNS, SILVER_COLUMNS, TRIP_REFERENCES
 
@@ -116,3 +117,82 @@ def to_fact_rows(accepted: DataFrame, first_id: int = 0) -> DataFrame:
 class LoadCounts:
     accepted: int
     rejected: int
+
+
+# Reference SQL (DuckDB dialect). Views: taxi_trips and the five code tables.
+_AMOUNTS_DEC = ",\n       ".join(f"TRY_CAST({c} AS DECIMAL(10,2)) AS {c}" for c in MONEY_COLUMNS[1:])
+_WIDE = ",\n         ".join(
+    f"CASE WHEN {c} IS NOT NULL AND TRY_CAST({c} AS DECIMAL(10,2)) IS NULL THEN 'too_wide_{c}' END"
+    for c in MONEY_COLUMNS
+)
+_REFS = ",\n         ".join(
+    f"CASE WHEN {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {table} k WHERE k.{key} = s.{col}) "
+    f"THEN '{reason}' END"
+    for _, col, table, key, reason in TRIP_REFERENCES
+)
+
+# Silver rows with the sorted list of every fact constraint they break.
+CHECKED_TRIPS_SQL = f"""
+SELECT s.*, list_sort(list_filter([
+         CASE WHEN pickup_datetime IS NULL THEN 'null_pickup_datetime' END,
+         CASE WHEN dropoff_datetime IS NULL THEN 'null_dropoff_datetime' END,
+         CASE WHEN TRY_CAST(total_amount AS DECIMAL(10,2)) IS NULL THEN 'null_total_amount' END,
+         {_WIDE},
+         {_REFS}
+       ], lambda x: x IS NOT NULL)) AS reasons
+FROM silver s
+"""
+
+# Accepted rows in warehouse types, without the surrogate key.
+FACT_ROWS_SQL = f"""
+SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+       TRY_CAST(trip_distance AS DECIMAL(10,2)) AS trip_distance, rate_code_id, pu_location_id,
+       do_location_id, payment_type_id,
+       {_AMOUNTS_DEC}
+FROM checked WHERE len(reasons) = 0
+"""
+
+
+def with_fact(query: str) -> str:
+    """Prefix ``query`` with the silver, checked and fact CTEs of the reference SQL."""
+    return f"WITH silver AS ({SILVER_TRIPS_SQL}), checked AS ({CHECKED_TRIPS_SQL}), fact AS ({FACT_ROWS_SQL}) {query}"
+
+
+FACT_QUARANTINE_SQL = with_fact(
+    "SELECT * FROM checked WHERE len(reasons) > 0"
+)
+
+# Accepted code-table rows, one per (table_name, id).
+LOAD_DIMENSIONS_SQL = """
+WITH b AS (
+  SELECT borough_id AS id, name AS label,
+         borough_id IS NOT NULL AND count(*) OVER (PARTITION BY borough_id) = 1
+           AND name IS NOT NULL AND length(name) <= 50 AS ok
+  FROM boroughs),
+v AS (
+  SELECT vendor_id AS id, name AS label,
+         vendor_id IS NOT NULL AND count(*) OVER (PARTITION BY vendor_id) = 1
+           AND name IS NOT NULL AND length(name) <= 100 AS ok
+  FROM vendor_codes),
+p AS (
+  SELECT payment_type_id AS id, description AS label,
+         payment_type_id IS NOT NULL AND count(*) OVER (PARTITION BY payment_type_id) = 1
+           AND description IS NOT NULL AND length(description) <= 50 AS ok
+  FROM payment_codes),
+r AS (
+  SELECT rate_code_id AS id, description AS label,
+         rate_code_id IS NOT NULL AND count(*) OVER (PARTITION BY rate_code_id) = 1
+           AND description IS NOT NULL AND length(description) <= 50 AS ok
+  FROM rate_codes),
+z AS (
+  SELECT zone_id AS id, name AS label, borough_id,
+         zone_id IS NOT NULL AND count(*) OVER (PARTITION BY zone_id) = 1
+           AND coalesce(length(name) <= 255, true)
+           AND (borough_id IS NULL OR borough_id IN (SELECT id FROM b WHERE ok)) AS ok
+  FROM zones)
+SELECT 'borough' AS table_name, CAST(id AS INTEGER) AS id, label, CAST(NULL AS INTEGER) AS borough_id FROM b WHERE ok
+UNION ALL SELECT 'vendor', id, label, NULL FROM v WHERE ok
+UNION ALL SELECT 'payment_type', id, label, NULL FROM p WHERE ok
+UNION ALL SELECT 'rate_code', id, label, NULL FROM r WHERE ok
+UNION ALL SELECT 'taxi_zone', id, label, borough_id FROM z WHERE ok
+"""

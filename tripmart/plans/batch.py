@@ -9,10 +9,10 @@ workspace first and return what was written.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import approximate, duplicates, quality, reports, routes
+from tripmart.operators import approximate, deliveries, duplicates, quality, reports, routes
 from tripmart.operators.cleaning import require_source_columns, source_schema_report
 from tripmart.operators.model import growth_curve, rmse_of, score_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
@@ -131,29 +131,13 @@ def run_dedup_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_out_of_period_trips(spark: SparkSession, source_dir: str, month: str = "2025-11") -> DataFrame:
     """Raw trips whose pickup lies outside the file's month, grouped by the month they claim."""
-    start, end = quality.month_bounds(month)
-    ts = F.col("tpep_pickup_datetime")
-    raw = Context.of(spark, source_dir).table("taxi_trips")
-    outside = raw.where(ts.isNotNull() & ((ts < F.lit(start).cast("timestamp_ntz")) | (ts >= F.lit(end).cast("timestamp_ntz"))))
-    return outside.groupBy(F.date_format(ts, "yyyy-MM").alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(ts).alias("first_pickup"), F.max(ts).alias("last_pickup")
-    )
+    return deliveries.out_of_period_trips(Context.of(spark, source_dir).table("taxi_trips"), month)
 
 
 def run_refund_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records with a negative total, by payment type, with counts, sums and shares."""
     ctx = Context.of(spark, source_dir)
-    raw = ctx.table("taxi_trips")
-    t = F.col("total_amount")
-    per = raw.where((t < 0) & ~F.isnan(t)).groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(t).alias("total_amount")
-    )
-    labels = ctx.table("payment_codes").select(F.col("payment_type_id").cast("bigint").alias("payment_type"),
-                                               "description")
-    share = F.col("rows") / F.sum("rows").over(Window.partitionBy())
-    return per.join(F.broadcast(labels), "payment_type", "left").select(
-        "payment_type", "description", "rows", "total_amount", share.alias("share")
-    )
+    return deliveries.refund_report(ctx.table("taxi_trips"), ctx.table("payment_codes"))
 
 
 # ---------------------------------------------------------------- reports
