@@ -1,0 +1,73 @@
+"""Every job with reference SQL returns exactly what DuckDB returns on the same tables."""
+
+import pytest
+
+from tests.conftest import data_dir
+from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
+from tripmart.operators import cleaning, deliveries, duplicates, model, quality, reports, routes, warehouse
+from tripmart.plans import batch
+
+CASES = {
+    "clean_trips_silver": (batch.run_clean_trips_silver, cleaning.SILVER_TRIPS_SQL),
+    "load_dimensions": (batch.run_load_dimensions, warehouse.LOAD_DIMENSIONS_SQL),
+    "fact_quarantine": (batch.run_fact_quarantine, warehouse.FACT_QUARANTINE_SQL),
+    "not_null_check": (batch.run_not_null_check, quality.NOT_NULL_CHECK_SQL),
+    "key_uniqueness_check": (batch.run_key_uniqueness_check, quality.KEY_UNIQUENESS_CHECK_SQL),
+    "foreign_key_check": (batch.run_foreign_key_check, quality.FOREIGN_KEY_CHECK_SQL),
+    "width_check": (batch.run_width_check, quality.WIDTH_CHECK_SQL),
+    "raw_quality_summary": (batch.run_raw_quality_summary, quality.RAW_QUALITY_SUMMARY_SQL),
+    "duplicate_trip_report": (batch.run_duplicate_trip_report, duplicates.DUPLICATE_REPORT_SQL),
+    "dedup_trips": (batch.run_dedup_trips, duplicates.DEDUP_RECORDS_SQL),
+    "out_of_period_trips": (batch.run_out_of_period_trips, deliveries.OUT_OF_PERIOD_SQL),
+    "refund_report": (batch.run_refund_report, deliveries.REFUND_REPORT_SQL),
+    "borough_volume_report": (batch.run_borough_volume_report, reports.BOROUGH_VOLUME_SQL),
+    "hourly_volume_report": (batch.run_hourly_volume_report, reports.HOURLY_VOLUME_SQL),
+    "fare_histogram": (batch.run_fare_histogram, reports.FARE_HISTOGRAM_SQL),
+    "fare_density": (batch.run_fare_density, reports.FARE_DENSITY_SQL),
+    "borough_hour_counts": (batch.run_borough_hour_counts, reports.BOROUGH_HOUR_COUNTS_SQL),
+    "borough_flows": (batch.run_borough_flows, reports.BOROUGH_FLOWS_SQL),
+    "payment_mix_by_borough": (batch.run_payment_mix_by_borough, reports.PAYMENT_MIX_SQL),
+    "fare_quantiles_by_borough": (batch.run_fare_quantiles_by_borough, reports.FARE_QUANTILES_SQL),
+    "zone_hour_demand": (batch.run_zone_hour_demand, reports.ZONE_HOUR_DEMAND_SQL),
+    "weekday_hour_profile": (batch.run_weekday_hour_profile, reports.WEEKDAY_HOUR_PROFILE_SQL),
+    "daily_trip_summary": (batch.run_daily_trip_summary, reports.DAILY_TRIP_SUMMARY_SQL),
+    "vendor_summary": (batch.run_vendor_summary, reports.VENDOR_SUMMARY_SQL),
+    "fare_per_mile_by_rate_code": (batch.run_fare_per_mile_by_rate_code, reports.FARE_PER_MILE_SQL),
+    "airport_trip_summary": (batch.run_airport_trip_summary, reports.AIRPORT_TRIP_SUMMARY_SQL),
+    "route_distance_stats": (batch.run_route_distance_stats, reports.ROUTE_DISTANCE_STATS_SQL),
+    "route_fare_stats": (batch.run_route_fare_stats, reports.ROUTE_FARE_STATS_SQL),
+    "busiest_routes": (batch.run_busiest_routes, reports.BUSIEST_ROUTES_SQL),
+    "zone_name_map": (batch.run_zone_name_map, routes.ZONE_NAME_MAP_SQL),
+    "zones_by_name": (batch.run_zones_by_name, routes.ZONES_BY_NAME_SQL),
+    "resolve_zone_names": (batch.run_resolve_zone_names, routes.RESOLVE_ZONE_NAMES_SQL),
+    "route_history_lookup": (batch.run_route_history_lookup, routes.ROUTE_HISTORY_SQL),
+    "training_rows": (batch.run_training_rows, model.TRAINING_ROWS_SQL),
+    "training_row_count": (batch.run_training_row_count, model.TRAINING_ROW_COUNT_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, scale):
+    source = data_dir(scale)
+    job, sql = CASES[name]
+    got = rows_of_spark(job(spark, source), 6)
+    want = rows_of_duck(duck(source), sql, 6)
+    assert got == want, diff(got, want)
+
+
+def test_fact_matches_reference_sql_apart_from_ids(spark):
+    source = data_dir("sf0.01")
+    fact = batch.run_load_trip_fact(spark, source)
+    assert fact.select("trip_id").distinct().count() == fact.count()
+    assert fact.where("trip_id IS NULL").count() == 0
+    got = rows_of_spark(fact.drop("trip_id"), 6)
+    want = rows_of_duck(duck(source), warehouse.with_fact("SELECT * FROM fact"), 6)
+    assert got == want, diff(got, want)
+
+
+def test_land_raw_copies_every_row(spark):
+    source = data_dir("sf0.01")
+    got = rows_of_spark(batch.run_land_raw_trips(spark, source), 6)
+    want = rows_of_duck(duck(source), "SELECT * FROM taxi_trips", 6)
+    assert got == want

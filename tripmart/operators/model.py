@@ -50,24 +50,34 @@ def split_rows(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> D
     return rows.withColumn("is_test", h < F.lit(int(round(test_fraction * 10_000))))
 
 
-def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 64) -> Pipeline:
+def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 32) -> Pipeline:
     """VectorAssembler over the six features, then a random-forest regressor on total_amount.
 
     Every tree may split on every feature (``featureSubsetStrategy='all'``);
-    trees differ by their bootstrap samples.
+    trees differ by their bootstrap samples. Node ids are cached and each
+    pass over the data may split up to 1 GiB worth of node statistics, which
+    keeps the number of passes low for deep trees.
     """
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL_COLUMN, predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=max_bins,
-        featureSubsetStrategy="all", subsamplingRate=1.0,
+        featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
 
 def fit_fare_model(train: DataFrame, **params) -> PipelineModel:
-    """Fit the fare pipeline on training rows."""
-    return fare_pipeline(**params).fit(train.select(*TRAINING_COLUMNS))
+    """Fit the fare pipeline on training rows.
+
+    Tree growing runs one task per input partition, so an input with fewer
+    partitions than the cluster has cores is spread out first.
+    """
+    rows = train.select(*TRAINING_COLUMNS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores * 2)
+    return fare_pipeline(**params).fit(rows)
 
 
 def with_estimate(model: PipelineModel, df: DataFrame) -> DataFrame:
