@@ -55,3 +55,23 @@ def parse_clock_time(text: Column) -> Column:
 def at_time_of_day(day: Column, seconds: Column) -> Column:
     """The wall-clock timestamp ``seconds`` after midnight of ``day``."""
     return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """A ``timestamp`` instant whose UTC reading equals the wall clock ``ts``.
+
+    Streaming watermarks need instants; this mapping uses no session time
+    zone, so windows keep the written clock times on clock-change days.
+    """
+    seconds = F.unix_date(F.to_date(ts)).cast("decimal(20,6)") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 \
+        + F.date_part(F.lit("SECOND"), ts)
+    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+
+
+def instant_wall_clock(instant: Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC reading of an instant as ``timestamp_ntz``."""
+    micros = F.unix_micros(instant)
+    day = F.date_from_unix_date((micros / 86_400_000_000).cast("bigint") - F.when(micros % 86_400_000_000 < 0, 1)
+                                .otherwise(0))
+    rem = micros - F.unix_date(day).cast("bigint") * 86_400_000_000
+    return F.timestamp_add("MICROSECOND", rem, day.cast("timestamp_ntz"))

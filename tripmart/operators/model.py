@@ -50,19 +50,37 @@ def split_rows(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> D
     return rows.withColumn("is_test", h < F.lit(int(round(test_fraction * 10_000))))
 
 
-def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 32) -> Pipeline:
+def _split_memory_mb(spark) -> int:
+    """Per-task memory for tree-split statistics: half an executor's heap shared by its task slots.
+
+    Every concurrently running task gathers its own statistics, so the
+    budget is divided by the slots; it is kept between 32 and 1024 MiB.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+        slots = sc.defaultParallelism
+    else:
+        heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1"))
+    return int(max(32, min(1024, heap_mb // (2 * max(1, slots)))))
+
+
+def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 32,
+                  max_memory_mb: int = 256) -> Pipeline:
     """VectorAssembler over the six features, then a random-forest regressor on total_amount.
 
     Every tree may split on every feature (``featureSubsetStrategy='all'``);
     trees differ by their bootstrap samples. Node ids are cached and each
-    pass over the data may split up to 1 GiB worth of node statistics, which
-    keeps the number of passes low for deep trees.
+    pass over the data may gather ``max_memory_mb`` of node statistics, so
+    deep trees need few passes.
     """
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL_COLUMN, predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=max_bins,
-        featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True,
+        featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=max_memory_mb, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -77,6 +95,7 @@ def fit_fare_model(train: DataFrame, **params) -> PipelineModel:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores * 2)
+    params.setdefault("max_memory_mb", _split_memory_mb(rows.sparkSession))
     return fare_pipeline(**params).fit(rows)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from tripmart.schemas import RAW_TRIP_SCHEMA
 
 
@@ -22,14 +24,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_trip_file(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                     table: str = "taxi_trips") -> DataFrame:
-    """Read delivered trip files as a stream, with the source schema declared up front.
+def stream_table(spark: SparkSession, source_dir: str, table: str = "taxi_trips",
+                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read delivered files of ``table`` as a stream, with the schema declared up front.
 
-    Each file named ``<table>.parquet`` (or a folder of that name) that lands in
-    ``source_dir`` is read once; progress is kept by the sink's checkpoint.
+    Every file matching ``<table>*.parquet`` that lands in ``source_dir`` is
+    read once; the sink's checkpoint records which files were taken.
     """
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema or RAW_TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
