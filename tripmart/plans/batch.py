@@ -18,9 +18,10 @@ from tripmart.operators.model import growth_curve, rmse_of, score_rows, training
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
 from tripmart.operators.requests import quote_request_features, request_features
 from tripmart.operators.warehouse import trip_reasons
+from tripmart.plans.refresh import full_refresh, reload_month, resumable_load
 from tripmart.plans.stages import Context, clean_to_silver, land_raw
-from tripmart.schemas import FEATURE_COLUMNS, SILVER_COLUMNS
-from tripmart.sources.storage import path_exists
+from tripmart.schemas import FACT_COLUMNS, SILVER_COLUMNS
+from tripmart.sources.storage import Workspace, path_exists
 from tripmart.sources.tables import table_path
 
 # ---------------------------------------------------------------- ingestion
@@ -432,3 +433,26 @@ def fact_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows with the reasons the fact load would give (empty list when accepted)."""
     ctx = Context.of(spark, source_dir)
     return trip_reasons(ctx.silver(), ctx.codes()).select(*SILVER_COLUMNS, "reasons")
+
+
+# ---------------------------------------------------------------- whole-warehouse jobs
+
+
+def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every dataset from the delivered files and report row counts."""
+    ctx = Context.of(spark, source_dir)
+    return full_refresh(spark, source_dir, Workspace(ctx.ws.path("refresh")))
+
+
+def run_reload_month_replace(spark: SparkSession, source_dir: str, month: str = "2025-11") -> DataFrame:
+    """Load the trip file as one month of the fact twice; the second load replaces the first."""
+    ctx = Context.of(spark, source_dir)
+    root = ctx.ws.warehouse("fact_by_month")
+    reload_month(spark, ctx.silver(), ctx.codes(), root, month)
+    return reload_month(spark, ctx.silver(), ctx.codes(), root, month).select(*FACT_COLUMNS)
+
+
+def run_restart_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact in durable units; a rerun after a stop resumes with the units left."""
+    ctx = Context.of(spark, source_dir)
+    return resumable_load(spark, ctx.silver(), ctx.codes(), ctx.ws.warehouse("fact_resumable"))

@@ -25,7 +25,7 @@ from tripmart.operators.warehouse import (
     to_fact_rows,
     trip_reasons,
 )
-from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, FEATURE_COLUMNS, SILVER_COLUMNS
+from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, FEATURE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS
 from tripmart.sources.storage import Workspace, path_exists, read_text, remove_own_path, write_text
 from tripmart.sources.tables import read_table, table_path
 
@@ -207,7 +207,7 @@ class Context:
             counts = load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
                                on_violation="quarantine")
             if counts.rejected == 0:
-                self.spark.createDataFrame([], self.silver().schema.add("reasons", "array<string>")).write.mode(
+                self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode(
                     "append").parquet(self.quarantine_path)
             self._mark("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)

@@ -118,3 +118,6 @@ FALLBACK_ZONES = [("JFK Airport", 132), ("LaGuardia Airport", 138), ("Times Squa
 
 # Airport zones for the airport summary.
 AIRPORT_ZONES = (1, 132, 138)
+
+# Rejected silver rows with the sorted list of constraints each breaks.
+QUARANTINE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
