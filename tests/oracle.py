@@ -49,6 +49,28 @@ def rows_of_duck(con, sql: str, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(spark_rows: Counter, duck_rows: Counter) -> bool:
+    """Equal as multisets, allowing float columns to differ in their last digits."""
+    a = list((spark_rows - duck_rows).elements())
+    b = list((duck_rows - spark_rows).elements())
+    if len(a) != len(b):
+        return False
+    for row in a:
+        match = next((i for i, other in enumerate(b) if _close(row, other)), None)
+        if match is None:
+            return False
+        b.pop(match)
+    return True
+
+
 def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
     a = spark_rows - duck_rows
     b = duck_rows - spark_rows

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
+from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
 from tripmart.operators import cleaning, deliveries, duplicates, model, quality, reports, routes, warehouse
 from tripmart.plans import batch
 
@@ -53,7 +53,7 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     got = rows_of_spark(job(spark, source), 6)
     want = rows_of_duck(duck(source), sql, 6)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_fact_matches_reference_sql_apart_from_ids(spark):
@@ -63,7 +63,7 @@ def test_fact_matches_reference_sql_apart_from_ids(spark):
     assert fact.where("trip_id IS NULL").count() == 0
     got = rows_of_spark(fact.drop("trip_id"), 6)
     want = rows_of_duck(duck(source), warehouse.with_fact("SELECT * FROM fact"), 6)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_land_raw_copies_every_row(spark):

@@ -22,9 +22,24 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 
 def key_set(df: DataFrame, key: str, alias: str | None = None,
             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Distinct non-null values of ``key``, ready for a semi or anti join.
+    """Distinct non-null values of ``key``, ready for a lookup join.
 
-    Deduplicating first keeps a repeated code-table key from multiplying rows.
+    Deduplicating keeps a repeated code-table key from multiplying rows. The
+    size check counts the table's own rows, an upper bound on its distinct
+    keys, with a plain scan and no shuffle.
     """
-    keys = df.select(F.col(key).alias(alias or key)).where(F.col(alias or key).isNotNull()).distinct()
-    return small_side(keys, max_rows)
+    name = alias or key
+    keys = df.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(keys) if fits else keys
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has task slots.
+
+    A delivered file with a handful of row groups would otherwise feed every
+    later stage through a handful of tasks. Large inputs, which already have
+    more splits than slots, are returned unchanged, with no shuffle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

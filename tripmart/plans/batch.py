@@ -117,28 +117,28 @@ def run_width_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_raw_quality_summary(spark: SparkSession, source_dir: str, month: str = "2025-11") -> DataFrame:
     """Raw records breaking each of 13 data-quality rules."""
     ctx = Context.of(spark, source_dir)
-    return quality.raw_quality_summary(ctx.table("taxi_trips"), ctx.table("zones"), ctx.table("vendor_codes"), month)
+    return quality.raw_quality_summary(ctx.raw(), ctx.table("zones"), ctx.table("vendor_codes"), month)
 
 
 def run_duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many raw records repeat an identical record."""
-    return duplicates.duplicate_report(Context.of(spark, source_dir).table("taxi_trips"))
+    return duplicates.duplicate_report(Context.of(spark, source_dir).raw())
 
 
 def run_dedup_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw records with exact repeats removed."""
-    return duplicates.dedup_records(Context.of(spark, source_dir).table("taxi_trips"))
+    return duplicates.dedup_records(Context.of(spark, source_dir).raw())
 
 
 def run_out_of_period_trips(spark: SparkSession, source_dir: str, month: str = "2025-11") -> DataFrame:
     """Raw trips whose pickup lies outside the file's month, grouped by the month they claim."""
-    return deliveries.out_of_period_trips(Context.of(spark, source_dir).table("taxi_trips"), month)
+    return deliveries.out_of_period_trips(Context.of(spark, source_dir).raw(), month)
 
 
 def run_refund_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records with a negative total, by payment type, with counts, sums and shares."""
     ctx = Context.of(spark, source_dir)
-    return deliveries.refund_report(ctx.table("taxi_trips"), ctx.table("payment_codes"))
+    return deliveries.refund_report(ctx.raw(), ctx.table("payment_codes"))
 
 
 # ---------------------------------------------------------------- reports
@@ -349,8 +349,7 @@ def run_train_fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_model(ctx: Context) -> PipelineModel:
-    ctx.trained()
-    return PipelineModel.load(ctx.ws.model)
+    return ctx.stored_model()
 
 
 def run_holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:

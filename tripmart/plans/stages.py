@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips, require_source_columns
 from tripmart.operators.model import fit_fare_model, rmse_of, split_rows, training_rows, with_estimate
+from tripmart.operators.sizing import spread
 from tripmart.operators.warehouse import (
     DIMENSION_ORDER,
     ConstraintViolation,
@@ -33,8 +34,13 @@ CODE_SOURCES = ["boroughs", "zones", "vendor_codes", "payment_codes", "rate_code
 
 
 def land_raw(spark: SparkSession, source_path: str, raw_path: str) -> DataFrame:
-    """Copy the delivered trip file into the raw layer unchanged, replacing the previous copy."""
-    spark.read.parquet(source_path).write.mode("overwrite").parquet(raw_path)
+    """Copy the delivered trip file into the raw layer unchanged, replacing the previous copy.
+
+    Rows, columns, types and values are kept as delivered; only the file
+    layout may change, so that a delivery of a few large row groups is
+    stored as enough files for every later stage to run in parallel.
+    """
+    spread(spark.read.parquet(source_path)).write.mode("overwrite").parquet(raw_path)
     return spark.read.parquet(raw_path)
 
 
@@ -155,6 +161,7 @@ class Context:
     source_dir: str
     ws: Workspace
     _model: PipelineModel | None = field(default=None, repr=False)
+    _stored: PipelineModel | None = field(default=None, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> "Context":
@@ -231,6 +238,13 @@ class Context:
                                      "test_rows": result.test_rows})
         return self._model
 
+    def stored_model(self) -> PipelineModel:
+        """The fare model as saved in this workspace, loaded once and reused."""
+        if self._stored is None:
+            self.trained()
+            self._stored = PipelineModel.load(self.ws.model)
+        return self._stored
+
     def train_summary(self) -> dict:
         self.trained()
         return json.loads(read_text(self.spark, self.ws.path("_done", "model")) or "{}")
