@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
-from tripmart.operators import cleaning, deliveries, duplicates, model, quality, reports, routes, warehouse
+from tripmart.operators import cleaning, deliveries, duplicates, insights, model, quality, reports, routes, warehouse
 from tripmart.plans import batch
 
 CASES = {
@@ -43,6 +43,9 @@ CASES = {
     "route_history_lookup": (batch.run_route_history_lookup, routes.ROUTE_HISTORY_SQL),
     "training_rows": (batch.run_training_rows, model.TRAINING_ROWS_SQL),
     "training_row_count": (batch.run_training_row_count, model.TRAINING_ROW_COUNT_SQL),
+    "trip_duration_by_hour": (batch.run_trip_duration_by_hour, insights.TRIP_DURATION_BY_HOUR_SQL),
+    "tip_share_by_payment": (batch.run_tip_share_by_payment, insights.TIP_SHARE_BY_PAYMENT_SQL),
+    "quote_demand_by_zone": (batch.run_quote_demand_by_zone, insights.QUOTE_DEMAND_BY_ZONE_SQL),
 }
 
 

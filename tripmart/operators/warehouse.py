@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_fact_decimal
 from tripmart.operators.cleaning import SILVER_TRIPS_SQL
-from tripmart.operators.sizing import key_set
+from tripmart.operators.sizing import key_set, small_side
 from tripmart.schemas import CODE_TABLES, MONEY_COLUMNS, SILVER_COLUMNS, TRIP_REFERENCES
 
 DIMENSION_ORDER = ["boroughs", "vendor_codes", "payment_codes", "rate_codes", "zones"]
@@ -42,7 +42,7 @@ def check_code_table(df: DataFrame, source_name: str, accepted_boroughs: DataFra
     """
     table, key, label, width = CODE_TABLES[source_name]
     copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    checked = df.join(F.broadcast(copies), df[key].eqNullSafe(copies[key]), "left").drop(copies[key])
+    checked = df.join(small_side(copies), df[key].eqNullSafe(copies[key]), "left").drop(copies[key])
     borough = F.col("borough_id") if "borough_id" in df.columns and source_name == "zones" else F.lit(None)
     checks = [
         (F.col(key).isNull(), "null_key"),

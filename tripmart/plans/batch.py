@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import approximate, deliveries, duplicates, quality, reports, routes
+from tripmart.operators import approximate, deliveries, duplicates, insights, quality, reports, routes
 from tripmart.operators.cleaning import require_source_columns, source_schema_report
 from tripmart.operators.model import growth_curve, rmse_of, score_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
@@ -455,3 +455,23 @@ def run_restart_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact in durable units; a rerun after a stop resumes with the units left."""
     ctx = Context.of(spark, source_dir)
     return resumable_load(spark, ctx.silver(), ctx.codes(), ctx.ws.warehouse("fact_resumable"))
+
+
+# ---------------------------------------------------------------- further views
+
+
+def run_trip_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip durations and clock faults per pickup hour."""
+    return insights.trip_duration_by_hour(Context.of(spark, source_dir).fact())
+
+
+def run_tip_share_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tipping by payment type."""
+    ctx = Context.of(spark, source_dir)
+    return insights.tip_share_by_payment(ctx.fact(), ctx.table("payment_codes"))
+
+
+def run_quote_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed quote requests per resolved pickup zone."""
+    ctx = Context.of(spark, source_dir)
+    return insights.quote_demand_by_zone(ctx.table("quote_requests"), ctx.table("zones"))
