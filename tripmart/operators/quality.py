@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_fact_decimal
 from tripmart.operators.cleaning import SILVER_TRIPS_SQL
-from tripmart.operators.sizing import key_set
+from tripmart.operators.sizing import key_set, small_side
 from tripmart.schemas import CODE_TABLES, MONEY_COLUMNS, TRIP_REFERENCES
 
 
@@ -67,8 +67,9 @@ def foreign_key_check(silver: DataFrame, codes: dict[str, DataFrame]) -> DataFra
     """Codes in silver trips and zones that resolve to no row of their code table.
 
     Silver is scanned once: its five code columns are stacked into
-    (reference, code) pairs and pre-aggregated, so only distinct codes reach
-    the anti joins. A NULL code passes; a code resolves if any row has it.
+    (reference, code) pairs and pre-aggregated, and the distinct pairs meet a
+    single broadcast set of every known (reference, code) in one anti join.
+    A NULL code passes; a code resolves if any row has it.
     """
     stacked = silver.select(
         F.stack(
@@ -79,19 +80,19 @@ def foreign_key_check(silver: DataFrame, codes: dict[str, DataFrame]) -> DataFra
     counts = stacked.where(F.col("code").isNotNull()).groupBy("reference", "code").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    out = None
+    known = None
     for ref, _, table, key, _ in TRIP_REFERENCES:
-        part = counts.where(F.col("reference") == ref).join(
-            key_set(codes[table], key, "code"), "code", "left_anti"
-        )
-        out = part if out is None else out.unionByName(part)
+        part = codes[table].select(F.lit(ref).alias("reference"), F.col(key).cast("int").alias("code"))
+        known = part if known is None else known.unionByName(part)
+    known = known.where(F.col("code").isNotNull()).distinct()
+    trips = counts.join(small_side(known), ["reference", "code"], "left_anti")
     zones = codes["zones"].where(F.col("borough_id").isNotNull())
     zone_part = (
         zones.groupBy(F.col("borough_id").cast("int").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
         .join(key_set(codes["boroughs"], "borough_id", "code"), "code", "left_anti")
         .select(F.lit("zones.borough_id").alias("reference"), "code", "rows")
     )
-    return out.select("reference", "code", "rows").unionByName(zone_part)
+    return trips.select("reference", "code", "rows").unionByName(zone_part)
 
 
 def width_check(silver: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:

@@ -106,19 +106,14 @@ def fare_quantiles_by_borough(fact: DataFrame, zones: DataFrame, boroughs: DataF
     """Exact nearest-rank percentiles of total_amount per pickup borough.
 
     The percentile for q is the smallest value with at least ceil(q * n)
-    values at or below it. Trips are first reduced to counts per distinct
-    (zone, amount), so the ranking window sees one row per distinct amount of
-    a borough, never one row per trip. Percents are integers, so ceil(q * n)
+    values at or below it. Trips get their borough by a broadcast lookup and
+    are reduced to counts per distinct (borough, amount) with map-side partial
+    aggregation, so the ranking window sees one row per distinct amount of a
+    borough, never one row per trip. Percents are integers, so ceil(q * n)
     is computed exactly.
     """
-    partial = (
-        fact.where(F.col("total_amount").isNotNull())
-        .groupBy("pu_location_id", "total_amount").agg(F.count(F.lit(1)).alias("n"))
-    )
-    per_value = (
-        _by_pickup_borough(partial, zones, boroughs)
-        .groupBy("borough", "total_amount").agg(F.sum("n").cast("bigint").alias("n"))
-    )
+    matched = _by_pickup_borough(fact.where(F.col("total_amount").isNotNull()), zones, boroughs)
+    per_value = matched.groupBy("borough", "total_amount").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("borough").orderBy("total_amount")
     ranked = per_value.select(
         "borough", "total_amount",
