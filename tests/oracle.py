@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB running expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -74,4 +74,4 @@ def same_rows(spark_rows: Counter, duck_rows: Counter) -> bool:
 def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
     a = spark_rows - duck_rows
     b = duck_rows - spark_rows
-    return f"only in spark ({sum(a.values())}): {list(a)[:limit]}\nonly in reference ({sum(b.values())}): {list(b)[:limit]}"
+    return f"only in spark ({sum(a.values())}): {list(a)[:limit]}\nonly in duckdb ({sum(b.values())}): {list(b)[:limit]}"

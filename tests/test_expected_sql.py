@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what DuckDB returns on the same tables."""
+"""Every job with expected-result SQL returns exactly what DuckDB returns on the same tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     source = data_dir(scale)
     job, sql = CASES[name]
     got = rows_of_spark(job(spark, source), 6)
@@ -59,7 +59,7 @@ def test_matches_reference_sql(spark, name, scale):
     assert same_rows(got, want), diff(got, want)
 
 
-def test_fact_matches_reference_sql_apart_from_ids(spark):
+def test_fact_matches_expected_sql_apart_from_ids(spark):
     source = data_dir("sf0.01")
     fact = batch.run_load_trip_fact(spark, source)
     assert fact.select("trip_id").distinct().count() == fact.count()

@@ -66,7 +66,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     return valid_trip(rename_cast(raw))
 
 
-# Reference SQL (DuckDB dialect) for the silver trips, over a view named taxi_trips.
+# Expected-result SQL (DuckDB dialect) for the silver trips, over a view named taxi_trips.
 SILVER_TRIPS_SQL = """
 SELECT TRY_CAST(VendorID AS INTEGER) AS vendor_id,
        CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,

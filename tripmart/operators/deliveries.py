@@ -40,7 +40,7 @@ def refund_report(raw: DataFrame, payment_codes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over views taxi_trips and payment_codes.
+# Expected-result SQL (DuckDB dialect) over views taxi_trips and payment_codes.
 OUT_OF_PERIOD_SQL = """
 SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS rows,
        min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup

@@ -32,7 +32,7 @@ def dedup_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
-# Reference SQL (DuckDB dialect) over a view named taxi_trips.
+# Expected-result SQL (DuckDB dialect) over a view named taxi_trips.
 DUPLICATE_REPORT_SQL = f"""
 WITH g AS (SELECT count(*) AS n FROM taxi_trips GROUP BY {", ".join(RAW_TRIP_COLUMNS)})
 SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,

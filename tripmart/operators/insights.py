@@ -55,7 +55,7 @@ def quote_demand_by_zone(requests: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 TRIP_DURATION_BY_HOUR_SQL = with_fact("""
 SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
        avg(CASE WHEN dropoff_datetime >= pickup_datetime

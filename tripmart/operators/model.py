@@ -150,7 +150,7 @@ def priced(prediction: F.Column, reason: F.Column) -> F.Column:
     return F.when(reason.isNull(), rint_cents(prediction))
 
 
-# Reference SQL (DuckDB dialect) for the training rows, over a view named taxi_trips.
+# Expected-result SQL (DuckDB dialect) for the training rows, over a view named taxi_trips.
 TRAINING_ROWS_SQL = f"""
 WITH silver AS ({SILVER_TRIPS_SQL}),
 r AS (SELECT trip_distance, pu_location_id, do_location_id, passenger_count,

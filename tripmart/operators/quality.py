@@ -184,7 +184,7 @@ def raw_quality_summary(raw: DataFrame, zones: DataFrame, vendors: DataFrame, mo
     return _unpivot(row, [(r,) for r in RAW_RULES], RAW_RULES, ["rule", "rows"])
 
 
-# Reference SQL (DuckDB dialect) for the checks. Views: taxi_trips and the code tables.
+# Expected-result SQL (DuckDB dialect) for the checks. Views: taxi_trips and the code tables.
 NOT_NULL_CHECK_SQL = f"""
 WITH silver AS ({SILVER_TRIPS_SQL})
 SELECT 'fact_taxi_trips' AS table_name, 'pickup_datetime' AS column_name,

@@ -332,7 +332,7 @@ def fare_density(fact: DataFrame, points: int = 200, bins: int = 50) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the fact built by ``with_fact``.
+# Expected-result SQL (DuckDB dialect) for the reports, over the fact built by ``with_fact``.
 _ZONE_BOROUGH = "SELECT z.zone_id, b.name AS borough FROM zones z JOIN boroughs b ON z.borough_id = b.borough_id"
 
 BOROUGH_VOLUME_SQL = with_fact(f"""

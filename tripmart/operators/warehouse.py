@@ -119,7 +119,7 @@ class LoadCounts:
     rejected: int
 
 
-# Reference SQL (DuckDB dialect). Views: taxi_trips and the five code tables.
+# Expected-result SQL (DuckDB dialect). Views: taxi_trips and the five code tables.
 _AMOUNTS_DEC = ",\n       ".join(f"TRY_CAST({c} AS DECIMAL(10,2)) AS {c}" for c in MONEY_COLUMNS[1:])
 _WIDE = ",\n         ".join(
     f"CASE WHEN {c} IS NOT NULL AND TRY_CAST({c} AS DECIMAL(10,2)) IS NULL THEN 'too_wide_{c}' END"
@@ -154,7 +154,7 @@ FROM checked WHERE len(reasons) = 0
 
 
 def with_fact(query: str) -> str:
-    """Prefix ``query`` with the silver, checked and fact CTEs of the reference SQL."""
+    """Prefix ``query`` with the silver, checked and fact CTEs of the expected-result SQL."""
     return f"WITH silver AS ({SILVER_TRIPS_SQL}), checked AS ({CHECKED_TRIPS_SQL}), fact AS ({FACT_ROWS_SQL}) {query}"
 
 

@@ -120,6 +120,16 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
         remove_own_path(spark, staging)
 
 
+def clean_and_load(spark: SparkSession, raw_path: str, silver_path: str, codes: dict[str, DataFrame],
+                   fact_path: str, quarantine_path: str | None = None, on_violation: str = "fail") -> LoadCounts:
+    """Clean the raw layer once into silver, then load the fact from silver as written.
+
+    Reading silver back means the fact load does not recompute the cleaning.
+    """
+    silver = clean_to_silver(spark, raw_path, silver_path)
+    return load_fact(spark, silver, codes, fact_path, quarantine_path, on_violation)
+
+
 @dataclass
 class TrainResult:
     model: PipelineModel
