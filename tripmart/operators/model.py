@@ -145,6 +145,19 @@ def growth_curve(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
     )
 
 
+class ModelMissingError(FileNotFoundError):
+    """No fare model is stored where one was expected."""
+
+
+def load_fare_model(spark, path: str) -> PipelineModel:
+    """Load a stored fare model; a missing model is an error, never a default price."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise ModelMissingError(f"no fare model stored at {path}")
+    return PipelineModel.load(path)
+
+
 def priced(prediction: F.Column, reason: F.Column) -> F.Column:
     """The estimate rounded to cents (halves to even), NULL when the request has a reason."""
     return F.when(reason.isNull(), rint_cents(prediction))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips, require_source_columns
-from tripmart.operators.model import fit_fare_model, rmse_of, split_rows, training_rows, with_estimate
+from tripmart.operators.model import fit_fare_model, load_fare_model, rmse_of, split_rows, training_rows, with_estimate
 from tripmart.operators.sizing import spread
 from tripmart.operators.warehouse import (
     DIMENSION_ORDER,
@@ -252,7 +252,7 @@ class Context:
         """The fare model as saved in this workspace, loaded once and reused."""
         if self._stored is None:
             self.trained()
-            self._stored = PipelineModel.load(self.ws.model)
+            self._stored = load_fare_model(self.spark, self.ws.model)
         return self._stored
 
     def train_summary(self) -> dict:
