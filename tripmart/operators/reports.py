@@ -101,30 +101,72 @@ def payment_mix_by_borough(fact: DataFrame, zones: DataFrame, boroughs: DataFram
     )
 
 
+def exact_percentiles(counts: DataFrame, key: str, value: str, percents: tuple[int, ...] = (50, 90, 99),
+                      fanout: int = 1024) -> DataFrame:
+    """Exact nearest-rank percentiles per ``key`` from (key, integer value, n) counts.
+
+    The percentile for p is the smallest value with at least ceil(p * n / 100)
+    values at or below it. Instead of ranking every distinct value of a group
+    in one window, each pass splits the interval still holding the target
+    rank into at most ``fanout`` buckets, counts values per (key, percentile,
+    bucket) with a partial aggregation, and keeps the bucket where the
+    running count crosses the rank. Buckets shrink by ``fanout`` per pass
+    until they hold one value, so a group of any size never puts more than
+    ``fanout`` rows in one window, and a range of R values needs about
+    log(R) / log(fanout) passes. Returns key, trips and one column per percent.
+    """
+    spark = counts.sparkSession
+    counts = counts.checkpoint()
+    bounds = counts.agg(F.min(value), F.max(value)).first()
+    out_cols = [F.max(F.when(F.col("p") == p, F.col("lo"))).alias(f"p{p}") for p in percents]
+    if bounds[0] is None:
+        return spark.createDataFrame([], f"{key} string, trips bigint, " + ", ".join(f"p{p} bigint" for p in percents))
+    span = int(bounds[1]) - int(bounds[0]) + 1
+    level = 0
+    while fanout ** (level + 1) < span:
+        level += 1
+    state = counts.groupBy(key).agg(F.sum("n").cast("bigint").alias("trips"), F.min(value).alias("lo")).select(
+        key, "trips", "lo", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p")
+    ).select(key, "trips", "lo", "p", F.expr("(trips * p + 99) div 100").alias("need"),
+             F.lit(0).cast("bigint").alias("below"))
+    for e in range(level, -1, -1):
+        width = fanout ** e
+        st = small_side(state)
+        inside = counts.join(st, key).where(
+            (F.col(value) >= F.col("lo")) & (F.col(value) < F.col("lo") + F.lit(width * fanout))
+        )
+        buckets = inside.groupBy(key, "p", ((F.col(value) - F.col("lo")) / F.lit(width)).cast("bigint").alias("b")) \
+            .agg(F.sum("n").alias("c"))
+        buckets = buckets.withColumn("cum", F.sum("c").over(Window.partitionBy(key, "p").orderBy("b")))
+        crossing = buckets.join(st, [key, "p"]).where(
+            (F.col("below") + F.col("cum") >= F.col("need")) & (F.col("below") + F.col("cum") - F.col("c") < F.col("need"))
+        )
+        state = crossing.select(
+            key, "trips", (F.col("lo") + F.col("b") * F.lit(width)).alias("lo"), "p", "need",
+            (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
+        ).checkpoint()
+    return state.groupBy(key).agg(F.max("trips").alias("trips"), *out_cols)
+
+
 def fare_quantiles_by_borough(fact: DataFrame, zones: DataFrame, boroughs: DataFrame,
-                              fractions: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of total_amount per pickup borough.
-
-    The percentile for q is the smallest value with at least ceil(q * n)
-    values at or below it. Trips get their borough by a broadcast lookup and
-    are reduced to counts per distinct (borough, amount) with map-side partial
-    aggregation, so the ranking window sees one row per distinct amount of a
-    borough, never one row per trip. Percents are integers, so ceil(q * n)
-    is computed exactly.
+                              percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of total_amount per pickup borough.
+
+    Trips get their borough by a broadcast lookup and are reduced to counts
+    per distinct (borough, amount in cents) with map-side partial
+    aggregation; :func:`exact_percentiles` then narrows in on each rank in a
+    few bounded passes, so a borough holding a third of all trips is no
+    heavier for one task than any other.
     """
     matched = _by_pickup_borough(fact.where(F.col("total_amount").isNotNull()), zones, boroughs)
-    per_value = matched.groupBy("borough", "total_amount").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("borough").orderBy("total_amount")
-    ranked = per_value.select(
-        "borough", "total_amount",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("n").over(Window.partitionBy("borough")).alias("trips"),
+    per_value = matched.groupBy("borough", cents(F.col("total_amount")).alias("c")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    result = exact_percentiles(per_value, "borough", "c", percents)
+    return result.select(
+        "borough", "trips",
+        *[(F.col(f"p{p}").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias(f"p{p}") for p in percents],
     )
-    aggs = []
-    for p in fractions:
-        need = F.expr(f"(trips * {p} + 99) div 100")
-        aggs.append(F.min(F.when(F.col("cum") >= need, F.col("total_amount"))).alias(f"p{p}"))
-    return ranked.groupBy("borough").agg(F.max("trips").alias("trips"), *aggs)
 
 
 def zone_hour_demand(fact: DataFrame) -> DataFrame:
