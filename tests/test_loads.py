@@ -51,7 +51,8 @@ def test_dimension_load_rejects_the_faulty_codes(spark, scratch):
     codes = {n: read_table(spark, source, n) for n in CODE_SOURCES}
     with pytest.raises(ConstraintViolation):
         write_dimensions(codes, os.path.join(scratch, "strict"))
-    assert not os.path.exists(os.path.join(scratch, "strict", "vendor"))
+    assert not os.path.exists(os.path.join(scratch, "strict"))
+    assert os.listdir(os.path.join(scratch, "strict__staging")) == []
     wh = os.path.join(scratch, "wh")
     write_dimensions(codes, wh, on_violation="quarantine")
     rejected = {(r.table_name, r.id) for r in spark.read.parquet(os.path.join(wh, "_rejected_dimensions")).collect()}

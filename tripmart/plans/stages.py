@@ -55,15 +55,20 @@ def clean_to_silver(spark: SparkSession, raw_path: str, silver_path: str) -> Dat
 def write_dimensions(codes: dict[str, DataFrame], warehouse_dir: str, on_violation: str = "fail") -> DataFrame:
     """Check the five code tables and write the accepted rows as warehouse tables.
 
-    By default any rejected row fails the load before anything is written.
+    The checks run once and are staged beside the tables. By default any
+    rejected row fails the load before any warehouse table is written.
     With ``on_violation='quarantine'`` rejected rows are written, with their
     reasons, to ``_rejected_dimensions`` and the accepted rows are loaded.
     Returns the accepted rows as (table_name, id, label, borough_id).
     """
-    checked = check_dimensions(codes)
+    spark = next(iter(codes.values())).sparkSession
+    staged = f"{warehouse_dir}__staging/{uuid.uuid4().hex}"
+    check_dimensions(codes).write.parquet(staged)
+    checked = spark.read.parquet(staged)
     rejected = checked.where(F.size("reasons") > 0)
     n_bad = rejected.count()
     if n_bad and on_violation != "quarantine":
+        remove_own_path(spark, staged)
         raise ConstraintViolation(f"{n_bad} code-table rows break warehouse constraints; nothing written")
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
     for source in DIMENSION_ORDER:
@@ -79,13 +84,33 @@ def write_dimensions(codes: dict[str, DataFrame], warehouse_dir: str, on_violati
 
 
 def next_trip_id(spark: SparkSession, fact_path: str) -> int:
-    """One above the largest trip id already in the fact table (0 for a new table)."""
+    """One above the largest trip id already in the fact table (0 for a new table).
+
+    Reads the table's id mark when there is one; only a table without a mark
+    is scanned, once.
+    """
+    mark = read_text(spark, f"{fact_path}__ids")
+    if mark is not None:
+        return int(mark)
     if not path_exists(spark, fact_path):
         return 0
     top = spark.read.parquet(fact_path).agg(F.max("trip_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
+def reserve_trip_ids(spark: SparkSession, fact_path: str, rows: DataFrame) -> int:
+    """Reserve ids for appending ``rows`` and return the first one.
+
+    ``monotonically_increasing_id()`` puts the partition index above bit 33,
+    so ``rows`` needs fewer than ``partitions << 33`` ids. The mark moves past
+    that range before anything is appended, so a load that dies half way
+    leaves a gap, never an id used twice.
+    """
+    first = next_trip_id(spark, fact_path)
+    write_text(spark, f"{fact_path}__ids", str(first + (max(1, rows.rdd.getNumPartitions()) << 33)))
+    return first
+
+
 def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame], fact_path: str,
               quarantine_path: str | None = None, on_violation: str = "fail") -> LoadCounts:
     """Validate silver trips, then append the accepted rows to the fact table.
@@ -107,10 +132,9 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
         n_ok, n_bad = counts.get("accepted", 0), counts.get("rejected", 0)
         if n_bad and on_violation != "quarantine":
             raise ConstraintViolation(f"{n_bad} silver trips break fact constraints; nothing written")
-        first_id = next_trip_id(spark, fact_path)
-        to_fact_rows(stage.where(F.col("status") == "accepted").select(*SILVER_COLUMNS), first_id).write.mode("append").parquet(
-            fact_path
-        )
+        accepted = stage.where(F.col("status") == "accepted").select(*SILVER_COLUMNS)
+        first_id = reserve_trip_ids(spark, fact_path, accepted)
+        to_fact_rows(accepted, first_id).write.mode("append").parquet(fact_path)
         if quarantine_path is not None:
             stage.where(F.col("status") == "rejected").select(*SILVER_COLUMNS, "reasons").write.mode("append").parquet(
                 quarantine_path
