@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import code_tables, raw_trips
+from tests.rows import BASE_TRIP, code_tables, raw_trips
 from tripmart.functions.money import fare_label, rint_cents, to_fact_decimal
 from tripmart.functions.temporal import day_name, parse_clock_time, parse_pickup_text, pickup_hour, weekday_monday0
 from tripmart.operators import reports, routes
@@ -25,9 +25,10 @@ def test_distance_filter_keeps_only_positive(spark):
 
 
 def test_casts_out_of_range_and_fractions(spark):
-    base = raw_trips(spark, {}).drop("VendorID", "passenger_count")
     odd = spark.createDataFrame([(3_000_000_000, 1.9), (1, NAN), (2, 2.0)], "VendorID bigint, passenger_count double")
-    out = rename_cast(odd.crossJoin(base)).select("vendor_id", "passenger_count").collect()
+    base = {k: v for k, v in BASE_TRIP.items() if k not in ("VendorID", "passenger_count")}
+    raw = odd.withColumns({k: F.lit(v) for k, v in base.items()})
+    out = rename_cast(raw).select("vendor_id", "passenger_count").collect()
     assert sorted((r.vendor_id or 0, r.passenger_count or 0) for r in out) == [(0, 1), (1, 0), (2, 2)]
 
 
