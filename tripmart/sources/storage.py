@@ -79,6 +79,8 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, the default home of job outputs."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:") and not root.startswith("file:/"):
+        root = root[len("file:"):]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder or pass explicit paths"
