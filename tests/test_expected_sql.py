@@ -46,6 +46,9 @@ CASES = {
     "trip_duration_by_hour": (batch.run_trip_duration_by_hour, insights.TRIP_DURATION_BY_HOUR_SQL),
     "tip_share_by_payment": (batch.run_tip_share_by_payment, insights.TIP_SHARE_BY_PAYMENT_SQL),
     "quote_demand_by_zone": (batch.run_quote_demand_by_zone, insights.QUOTE_DEMAND_BY_ZONE_SQL),
+    "route_speed_stats": (batch.run_route_speed_stats, insights.ROUTE_SPEED_STATS_SQL),
+    "passenger_count_mix": (batch.run_passenger_count_mix, insights.PASSENGER_COUNT_MIX_SQL),
+    "store_forward_by_vendor": (batch.run_store_forward_by_vendor, insights.STORE_FORWARD_BY_VENDOR_SQL),
 }
 
 

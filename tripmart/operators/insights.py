@@ -55,6 +55,37 @@ def quote_demand_by_zone(requests: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def route_speed_stats(fact: DataFrame) -> DataFrame:
+    """Per directed route: trips with a positive distance and duration, their mean and top speed in mph."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 60_000_000.0
+    moving = fact.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull()
+                        & (F.col("trip_distance") > 0)).withColumn("_min", minutes).where(F.col("_min") > 0)
+    mph = F.col("trip_distance").cast("double") / (F.col("_min") / 60.0)
+    return moving.groupBy("pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(mph).alias("avg_mph"), F.max(mph).alias("max_mph")
+    )
+
+
+def passenger_count_mix(fact: DataFrame) -> DataFrame:
+    """Trips, mean total and mean distance per keyed-in passenger count (NULL is its own group)."""
+    return fact.groupBy("passenger_count").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.col("total_amount").cast("double")).alias("avg_total"),
+        F.avg(F.col("trip_distance").cast("double")).alias("avg_distance"),
+    )
+
+
+def store_forward_by_vendor(raw: DataFrame) -> DataFrame:
+    """Raw records per vendor code by store-and-forward flag: sent at once, held and sent later, unknown."""
+    flag = F.col("store_and_fwd_flag")
+    return raw.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(flag == "Y").alias("held_rows"),
+        F.count_if(flag == "N").alias("immediate_rows"),
+        F.count_if(flag.isNull()).alias("unknown_rows"),
+    )
+
+
 # Expected-result SQL (DuckDB dialect).
 TRIP_DURATION_BY_HOUR_SQL = with_fact("""
 SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
@@ -83,3 +114,25 @@ SELECT p.zone_id AS pickup_zone_id, count(*) AS requests, count(*) FILTER (WHERE
 FROM quote_requests r LEFT JOIN m p ON r.pickup_zone = p.zone_name LEFT JOIN m d ON r.dropoff_zone = d.zone_name
 GROUP BY 1
 """
+
+ROUTE_SPEED_STATS_SQL = with_fact("""
+, m AS (SELECT pu_location_id, do_location_id, CAST(trip_distance AS DOUBLE) AS d,
+               (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0 AS minutes
+        FROM fact WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL AND trip_distance > 0)
+SELECT pu_location_id, do_location_id, count(*) AS trips, avg(d / (minutes / 60.0)) AS avg_mph,
+       max(d / (minutes / 60.0)) AS max_mph
+FROM m WHERE minutes > 0 GROUP BY 1, 2
+""")
+
+PASSENGER_COUNT_MIX_SQL = with_fact("""
+SELECT passenger_count, count(*) AS trips, avg(CAST(total_amount AS DOUBLE)) AS avg_total,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM fact GROUP BY 1
+""")
+
+STORE_FORWARD_BY_VENDOR_SQL = """
+SELECT VendorID, count(*) AS rows, count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS held_rows,
+       count(*) FILTER (WHERE store_and_fwd_flag = 'N') AS immediate_rows,
+       count(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS unknown_rows
+FROM taxi_trips GROUP BY 1
+"""

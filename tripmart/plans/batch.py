@@ -475,3 +475,18 @@ def run_quote_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed quote requests per resolved pickup zone."""
     ctx = Context.of(spark, source_dir)
     return insights.quote_demand_by_zone(ctx.table("quote_requests"), ctx.table("zones"))
+
+
+def run_route_speed_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and top speed per directed route."""
+    return insights.route_speed_stats(Context.of(spark, source_dir).fact())
+
+
+def run_passenger_count_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and fares by keyed-in passenger count."""
+    return insights.passenger_count_mix(Context.of(spark, source_dir).fact())
+
+
+def run_store_forward_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records by vendor and store-and-forward flag."""
+    return insights.store_forward_by_vendor(Context.of(spark, source_dir).raw())
