@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips, require_source_columns
@@ -115,33 +115,32 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
               quarantine_path: str | None = None, on_violation: str = "fail") -> LoadCounts:
     """Validate silver trips, then append the accepted rows to the fact table.
 
-    One pass over silver checks every row and stages it, with its reasons,
-    partitioned by whether it was accepted. Nothing reaches the fact before
-    all rows are checked: by default a single rejected row fails the load and
-    the fact is untouched. With ``on_violation='quarantine'`` rejected rows
-    are appended to ``quarantine_path`` and accepted rows to the fact, with
-    trip ids above the fact's current largest id.
+    By default a first, aggregate-only pass counts rows that break a fact
+    constraint, and a single one fails the load before anything is written.
+    With ``on_violation='quarantine'`` rejected rows are appended, with their
+    reasons, to ``quarantine_path``. Accepted rows are appended to the fact
+    with trip ids from a range reserved above every id handed out before.
+    Each output is written straight from silver in one pass; row counts come
+    from metrics observed during the writes, not from extra scans.
     """
-    staging = f"{fact_path}__staging/{uuid.uuid4().hex}"
-    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-    staged = trip_reasons(silver, codes).withColumn("status", status)
-    staged.write.partitionBy("status").parquet(staging)
-    try:
-        stage = spark.read.parquet(staging)
-        counts = {r["status"]: r["count"] for r in stage.groupBy("status").count().collect()}
-        n_ok, n_bad = counts.get("accepted", 0), counts.get("rejected", 0)
-        if n_bad and on_violation != "quarantine":
+    checked = trip_reasons(silver, codes)
+    bad = F.size("reasons") > 0
+    if on_violation != "quarantine":
+        n_bad = checked.agg(F.count_if(bad)).first()[0]
+        if n_bad:
             raise ConstraintViolation(f"{n_bad} silver trips break fact constraints; nothing written")
-        accepted = stage.where(F.col("status") == "accepted").select(*SILVER_COLUMNS)
-        first_id = reserve_trip_ids(spark, fact_path, accepted)
-        to_fact_rows(accepted, first_id).write.mode("append").parquet(fact_path)
-        if quarantine_path is not None:
-            stage.where(F.col("status") == "rejected").select(*SILVER_COLUMNS, "reasons").write.mode("append").parquet(
-                quarantine_path
-            )
-        return LoadCounts(n_ok, n_bad)
-    finally:
-        remove_own_path(spark, staging)
+    accepted = checked.where(~bad).select(*SILVER_COLUMNS)
+    first_id = reserve_trip_ids(spark, fact_path, accepted)
+    seen_ok = Observation("accepted_trips")
+    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.mode(
+        "append").parquet(fact_path)
+    n_rejected = 0
+    if quarantine_path is not None:
+        seen_bad = Observation("rejected_trips")
+        checked.where(bad).select(*SILVER_COLUMNS, "reasons").observe(
+            seen_bad, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(quarantine_path)
+        n_rejected = seen_bad.get["rows"]
+    return LoadCounts(seen_ok.get["rows"], n_rejected)
 
 
 def clean_and_load(spark: SparkSession, raw_path: str, silver_path: str, codes: dict[str, DataFrame],
