@@ -7,7 +7,9 @@ each layer once per workspace.
 
 from __future__ import annotations
 
+import functools
 import json
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -186,6 +188,18 @@ def train_and_save(spark: SparkSession, split: DataFrame, model_path: str, metri
     return result
 
 
+_BUILD_LOCK = threading.RLock()
+
+
+def _one_builder(method):
+    """Run a layer-building method under one process-wide lock, so a layer is built once."""
+    @functools.wraps(method)
+    def wrapper(self, *args, **kwargs):
+        with _BUILD_LOCK:
+            return method(self, *args, **kwargs)
+    return wrapper
+
+
 @dataclass
 class Context:
     """A source folder and the workspace its layers are built in."""
@@ -199,9 +213,10 @@ class Context:
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> "Context":
         key = (spark.sparkContext.applicationId, source_dir, ws.root if ws else None)
-        if key not in _CONTEXTS:
-            _CONTEXTS[key] = cls(spark, source_dir, ws or Workspace.for_source(spark, source_dir))
-        return _CONTEXTS[key]
+        with _BUILD_LOCK:
+            if key not in _CONTEXTS:
+                _CONTEXTS[key] = cls(spark, source_dir, ws or Workspace.for_source(spark, source_dir))
+            return _CONTEXTS[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -215,12 +230,14 @@ class Context:
     def _mark(self, name: str, payload: dict | None = None) -> None:
         write_text(self.spark, self.ws.path("_done", name), json.dumps(payload or {}))
 
+    @_one_builder
     def raw(self) -> DataFrame:
         if not self._done("raw"):
             land_raw(self.spark, table_path(self.source_dir, "taxi_trips"), self.ws.raw)
             self._mark("raw")
         return self.spark.read.parquet(self.ws.raw)
 
+    @_one_builder
     def silver(self) -> DataFrame:
         if not self._done("silver"):
             self.raw()
@@ -228,6 +245,7 @@ class Context:
             self._mark("silver")
         return self.spark.read.parquet(self.ws.silver)
 
+    @_one_builder
     def dimensions(self) -> DataFrame:
         if not self._done("dimensions"):
             write_dimensions(self.codes(), self.ws.path("warehouse"), on_violation="quarantine")
@@ -242,6 +260,7 @@ class Context:
     def quarantine_path(self) -> str:
         return self.ws.warehouse("fact_quarantine")
 
+    @_one_builder
     def fact(self) -> DataFrame:
         if not self._done("fact"):
             counts = load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
@@ -259,6 +278,7 @@ class Context:
     def training_split(self) -> DataFrame:
         return split_rows(training_rows(self.silver()))
 
+    @_one_builder
     def trained(self) -> PipelineModel:
         """The fare model of this workspace, trained and saved on first use."""
         if self._model is None:
@@ -271,6 +291,7 @@ class Context:
                                      "test_rows": result.test_rows})
         return self._model
 
+    @_one_builder
     def stored_model(self) -> PipelineModel:
         """The fare model as saved in this workspace, loaded once and reused."""
         if self._stored is None:
