@@ -29,7 +29,7 @@ from tripmart.operators.warehouse import (
     trip_reasons,
 )
 from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, FEATURE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS
-from tripmart.sources.storage import Workspace, path_exists, read_text, remove_own_path, write_text
+from tripmart.sources.storage import Workspace, list_files, path_exists, read_text, remove_own_path, write_text
 from tripmart.sources.tables import read_table, table_path
 
 CODE_SOURCES = ["boroughs", "zones", "vendor_codes", "payment_codes", "rate_codes"]
@@ -85,15 +85,19 @@ def write_dimensions(codes: dict[str, DataFrame], warehouse_dir: str, on_violati
     return accepted
 
 
+def _id_marks(spark: SparkSession, fact_path: str) -> str:
+    return f"{fact_path}__ids"
+
+
 def next_trip_id(spark: SparkSession, fact_path: str) -> int:
-    """One above the largest trip id already in the fact table (0 for a new table).
+    """One above the largest trip id handed out for the fact table (0 for a new table).
 
-    Reads the table's id mark when there is one; only a table without a mark
-    is scanned, once.
+    Reservations are files named by the next free id, so the largest name
+    wins; only a table that has never been reserved is scanned, once.
     """
-    mark = read_text(spark, f"{fact_path}__ids")
-    if mark is not None:
-        return int(mark)
+    marks = list_files(spark, _id_marks(spark, fact_path))
+    if marks:
+        return max(int(m) for m in marks if m.isdigit())
     if not path_exists(spark, fact_path):
         return 0
     top = spark.read.parquet(fact_path).agg(F.max("trip_id")).first()[0]
@@ -104,12 +108,14 @@ def reserve_trip_ids(spark: SparkSession, fact_path: str, rows: DataFrame) -> in
     """Reserve ids for appending ``rows`` and return the first one.
 
     ``monotonically_increasing_id()`` puts the partition index above bit 33,
-    so ``rows`` needs fewer than ``partitions << 33`` ids. The mark moves past
-    that range before anything is appended, so a load that dies half way
-    leaves a gap, never an id used twice.
+    so ``rows`` needs fewer than ``partitions << 33`` ids. A new mark naming
+    the end of that range is created (never overwritten) before anything is
+    appended, so a load that dies half way leaves a gap, never an id used
+    twice.
     """
     first = next_trip_id(spark, fact_path)
-    write_text(spark, f"{fact_path}__ids", str(first + (max(1, rows.rdd.getNumPartitions()) << 33)))
+    end = first + (max(1, rows.rdd.getNumPartitions()) << 33)
+    write_text(spark, f"{_id_marks(spark, fact_path)}/{end:020d}", "")
     return first
 
 

@@ -27,7 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write beside it, then rename into place."""
+    """Write a small text file: write it beside its place, then rename it in.
+
+    A new name appears atomically. An existing file is replaced by deleting
+    it first, so use new names where readers must never see a gap.
+    """
     p, fs = _hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
@@ -69,6 +73,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files in folder ``path`` (empty if it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (staging, attempts)."""
     p, fs = _hadoop_path(spark, path)
