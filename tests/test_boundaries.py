@@ -238,3 +238,18 @@ def test_quote_inputs_defaults_and_flags(spark):
     assert got[2].pickup_at == datetime(2026, 1, 10, 8, 30, 15) and not got[2].atypical
     assert got[3].reason == "bad_time" and got[3].in_bounds is False and not got[3].atypical
     assert got[4].reason == "unknown_zone" and got[4].atypical and not got[4].in_bounds
+
+
+def test_wall_clock_instants_round_trip_in_any_zone(spark):
+    from tripmart.functions.temporal import instant_wall_clock, wall_clock_instant
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamps = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30, 0, 123456), datetime(1969, 12, 31, 23, 59),
+                  datetime(2009, 1, 1, 0, 0)]
+        df = spark.createDataFrame([(t,) for t in stamps], "ts timestamp_ntz")
+        back = df.select(instant_wall_clock(wall_clock_instant(F.col("ts"))).alias("b")).collect()
+        assert [r.b for r in back] == stamps
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

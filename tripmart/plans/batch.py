@@ -17,10 +17,10 @@ from tripmart.operators.cleaning import require_source_columns, source_schema_re
 from tripmart.operators.model import growth_curve, rmse_of, score_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
 from tripmart.operators.requests import quote_request_features, request_features
-from tripmart.operators.warehouse import trip_reasons
+from tripmart.operators.warehouse import DIMENSION_ORDER, trip_reasons
 from tripmart.plans.refresh import full_refresh, reload_month, resumable_load
 from tripmart.plans.stages import Context, clean_to_silver, land_raw
-from tripmart.schemas import FACT_COLUMNS, SILVER_COLUMNS
+from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, SILVER_COLUMNS
 from tripmart.sources.storage import Workspace, path_exists
 from tripmart.sources.tables import table_path
 
@@ -31,7 +31,7 @@ def run_land_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the delivered trip file into the raw layer, replacing any previous copy."""
     ctx = Context.of(spark, source_dir)
     out = land_raw(spark, table_path(source_dir, "taxi_trips"), ctx.ws.raw)
-    ctx._mark("raw")
+    ctx.mark_done("raw")
     return out
 
 
@@ -47,7 +47,7 @@ def run_clean_trips_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx.raw()
     require_source_columns(spark.read.parquet(ctx.ws.raw).schema)
     out = clean_to_silver(spark, ctx.ws.raw, ctx.ws.silver)
-    ctx._mark("silver")
+    ctx.mark_done("silver")
     return out
 
 
@@ -55,29 +55,20 @@ def run_clean_trips_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the five code tables into the warehouse, rejected rows set aside with reasons."""
+    """Load the five code tables into the warehouse, rejected rows set aside with reasons.
+
+    Returns the loaded rows of all five tables as (table_name, id, label, borough_id).
+    """
     ctx = Context.of(spark, source_dir)
     ctx.dimensions()
-    wh = ctx.ws.path("warehouse")
-    parts = [
-        spark.read.parquet(f"{wh}/borough").select(F.lit("borough").alias("table_name"), F.col("borough_id").alias("id"),
-                                                   F.col("name").alias("label"), F.lit(None).cast("int").alias("borough_id")),
-        spark.read.parquet(f"{wh}/vendor").select(F.lit("vendor").alias("table_name"), F.col("vendor_id").alias("id"),
-                                                  F.col("name").alias("label"), F.lit(None).cast("int").alias("borough_id")),
-        spark.read.parquet(f"{wh}/payment_type").select(F.lit("payment_type").alias("table_name"),
-                                                        F.col("payment_type_id").alias("id"),
-                                                        F.col("description").alias("label"),
-                                                        F.lit(None).cast("int").alias("borough_id")),
-        spark.read.parquet(f"{wh}/rate_code").select(F.lit("rate_code").alias("table_name"),
-                                                     F.col("rate_code_id").alias("id"),
-                                                     F.col("description").alias("label"),
-                                                     F.lit(None).cast("int").alias("borough_id")),
-        spark.read.parquet(f"{wh}/taxi_zone").select(F.lit("taxi_zone").alias("table_name"), F.col("zone_id").alias("id"),
-                                                     F.col("name").alias("label"), "borough_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for source in DIMENSION_ORDER:
+        table, key, label, _ = CODE_TABLES[source]
+        df = spark.read.parquet(ctx.ws.warehouse(table))
+        borough = F.col("borough_id") if source == "zones" else F.lit(None).cast("int")
+        part = df.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.col(label).alias("label"),
+                         borough.alias("borough_id"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

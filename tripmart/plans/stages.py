@@ -233,14 +233,15 @@ class Context:
     def _done(self, name: str) -> bool:
         return path_exists(self.spark, self.ws.path("_done", name))
 
-    def _mark(self, name: str, payload: dict | None = None) -> None:
+    def mark_done(self, name: str, payload: dict | None = None) -> None:
+        """Record that layer ``name`` of this workspace is complete."""
         write_text(self.spark, self.ws.path("_done", name), json.dumps(payload or {}))
 
     @_one_builder
     def raw(self) -> DataFrame:
         if not self._done("raw"):
             land_raw(self.spark, table_path(self.source_dir, "taxi_trips"), self.ws.raw)
-            self._mark("raw")
+            self.mark_done("raw")
         return self.spark.read.parquet(self.ws.raw)
 
     @_one_builder
@@ -248,14 +249,14 @@ class Context:
         if not self._done("silver"):
             self.raw()
             clean_to_silver(self.spark, self.ws.raw, self.ws.silver)
-            self._mark("silver")
+            self.mark_done("silver")
         return self.spark.read.parquet(self.ws.silver)
 
     @_one_builder
     def dimensions(self) -> DataFrame:
         if not self._done("dimensions"):
             write_dimensions(self.codes(), self.ws.path("warehouse"), on_violation="quarantine")
-            self._mark("dimensions")
+            self.mark_done("dimensions")
         return self.spark.read.parquet(self.ws.path("warehouse", "_rejected_dimensions"))
 
     @property
@@ -274,7 +275,7 @@ class Context:
             if counts.rejected == 0:
                 self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode(
                     "append").parquet(self.quarantine_path)
-            self._mark("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
+            self.mark_done("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
@@ -293,7 +294,7 @@ class Context:
             else:
                 result = train_and_save(self.spark, self.training_split(), self.ws.model, self.ws.metrics)
                 self._model = result.model
-                self._mark("model", {"rmse": result.rmse, "train_rows": result.train_rows,
+                self.mark_done("model", {"rmse": result.rmse, "train_rows": result.train_rows,
                                      "test_rows": result.test_rows})
         return self._model
 
