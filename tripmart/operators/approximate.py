@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.reports import _by_pickup_borough, _routes
 
-# percentile_approx accuracy: relative rank error is 1 / accuracy.
+# percentile_approx accuracy: relative rank error is 1 / accuracy. Borough sketches are few and can
+# afford a fine one; a sketch per route (up to zones^2 of them) is kept smaller, still 5x inside 1%.
 QUANTILE_ACCURACY = 2000
+ROUTE_MEDIAN_ACCURACY = 500
 
 
 def approx_fare_quantiles_by_borough(fact: DataFrame, zones: DataFrame, boroughs: DataFrame,
@@ -39,7 +41,7 @@ def approx_distinct_dropoffs_by_zone(fact: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_route_median_distance(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_route_median_distance(fact: DataFrame, accuracy: int = ROUTE_MEDIAN_ACCURACY) -> DataFrame:
     """Exact trips and sketched median distance per directed route (rank error 1/accuracy)."""
     return (
         _routes(fact).where(F.col("trip_distance").isNotNull())
