@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
-from tripmart.operators import cleaning, deliveries, duplicates, insights, model, quality, reports, routes, warehouse
+from tripmart.operators import cleaning, deliveries, duplicates, insights, model, quality, reports, requests, routes, warehouse
 from tripmart.plans import batch
 
 CASES = {
@@ -77,3 +77,23 @@ def test_land_raw_copies_every_row(spark):
     got = rows_of_spark(batch.run_land_raw_trips(spark, source), 6)
     want = rows_of_duck(duck(source), "SELECT * FROM taxi_trips", 6)
     assert got == want
+
+
+AS_OF = "2026-01-20 09:15:30"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_features_match_sql_with_fixed_clock(spark, scale):
+    source = data_dir(scale)
+    got = rows_of_spark(batch.run_request_features(spark, source, AS_OF), 6)
+    want = rows_of_duck(duck(source), requests.REQUEST_FEATURES_SQL.format(as_of=AS_OF), 6)
+    assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quote_request_features_match_sql_with_fixed_clock(spark, scale):
+    source = data_dir(scale)
+    got = rows_of_spark(batch.run_quote_request_features(spark, source, AS_OF), 6)
+    sql = requests.QUOTE_REQUEST_FEATURES_SQL.format(history=routes.ROUTE_HISTORY_SQL, as_of=AS_OF)
+    want = rows_of_duck(duck(source), sql, 6)
+    assert same_rows(got, want), diff(got, want)
