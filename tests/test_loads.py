@@ -9,7 +9,15 @@ from tests.conftest import data_dir
 from tests.rows import code_tables, raw_trips
 from tripmart.operators.cleaning import MissingColumnsError, clean_trips
 from tripmart.operators.warehouse import ConstraintViolation
-from tripmart.plans.stages import CODE_SOURCES, clean_to_silver, land_raw, load_fact, write_dimensions
+from tripmart.plans.stages import (
+    CODE_SOURCES,
+    clean_to_silver,
+    land_raw,
+    load_fact,
+    read_fact,
+    read_quarantine,
+    write_dimensions,
+)
 from tripmart.sources.tables import read_table, table_path
 
 
@@ -26,12 +34,12 @@ def test_quarantine_load_splits_rows_and_keeps_ids_increasing(spark, scratch):
     fact, quarantine = os.path.join(scratch, "fact"), os.path.join(scratch, "quarantine")
     first = load_fact(spark, silver, code_tables(spark), fact, quarantine, on_violation="quarantine")
     assert (first.accepted, first.rejected) == (2, 2)
-    top = spark.read.parquet(fact).agg(F.max("trip_id")).first()[0]
+    top = read_fact(spark, fact).agg(F.max("trip_id")).first()[0]
     load_fact(spark, silver, code_tables(spark), fact, quarantine, on_violation="quarantine")
-    ids = [r.trip_id for r in spark.read.parquet(fact).collect()]
+    ids = [r.trip_id for r in read_fact(spark, fact).collect()]
     assert len(ids) == 4 and len(set(ids)) == 4
     assert sorted(ids)[2] > top
-    assert spark.read.parquet(quarantine).count() == 4
+    assert read_quarantine(spark, quarantine).count() == 4
 
 
 def test_fact_and_quarantine_cover_silver(spark, scratch):
@@ -41,8 +49,8 @@ def test_fact_and_quarantine_cover_silver(spark, scratch):
     fact, quarantine = os.path.join(scratch, "fact"), os.path.join(scratch, "quarantine")
     counts = load_fact(spark, silver, codes, fact, quarantine, on_violation="quarantine")
     assert counts.accepted + counts.rejected == silver.count()
-    assert spark.read.parquet(fact).count() == counts.accepted
-    reasons = spark.read.parquet(quarantine).where(F.size("reasons") == 0).count()
+    assert read_fact(spark, fact).count() == counts.accepted
+    reasons = read_quarantine(spark, quarantine).where(F.size("reasons") == 0).count()
     assert reasons == 0
 
 
@@ -76,3 +84,14 @@ def test_cleaning_stops_before_writing_when_columns_are_missing(spark, scratch):
     with pytest.raises(MissingColumnsError, match="payment_type"):
         clean_to_silver(spark, raw, silver)
     assert not os.path.exists(silver)
+
+
+def test_uncommitted_load_is_never_read(spark, scratch):
+    silver = clean_trips(raw_trips(spark, {}, {}))
+    fact = os.path.join(scratch, "fact")
+    load_fact(spark, silver, code_tables(spark), fact)
+    # A load folder without its commit marker, as a job that died before committing leaves it.
+    partial = os.path.join(fact, "load=99999999999999999999-partial")
+    silver.limit(1).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert read_fact(spark, fact).count() == 2

@@ -10,7 +10,7 @@ from tests.oracle import rows_of_spark
 from tests.rows import code_tables, raw_trips
 from tripmart.operators.cleaning import clean_trips
 from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month, resumable_load
-from tripmart.plans.stages import CODE_SOURCES, load_fact
+from tripmart.plans.stages import CODE_SOURCES, load_fact, read_fact
 from tripmart.sources.storage import Workspace
 from tripmart.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, scratch):
     again = resumable_load(spark, silver, codes, root, units=6)
     whole = os.path.join(scratch, "whole")
     load_fact(spark, silver, codes, whole, os.path.join(scratch, "q"), on_violation="quarantine")
-    expected = rows_of_spark(spark.read.parquet(whole).drop("trip_id"))
+    expected = rows_of_spark(read_fact(spark, whole).drop("trip_id"))
     assert rows_of_spark(resumed.drop("trip_id")) == expected
     assert rows_of_spark(again.drop("trip_id")) == expected
     assert resumed.select("trip_id").distinct().count() == resumed.count()
@@ -56,9 +56,9 @@ def test_full_refresh_is_repeatable(spark, scratch):
     source = data_dir("sf0.001")
     ws = Workspace(os.path.join(scratch, "ws"))
     first = {r.dataset: r.rows for r in full_refresh(spark, source, ws, "2026-01-20 09:00:00").collect()}
-    fact1 = rows_of_spark(spark.read.parquet(ws.warehouse("fact_taxi_trips")).drop("trip_id"))
+    fact1 = rows_of_spark(read_fact(spark, ws.warehouse("fact_taxi_trips")).drop("trip_id"))
     second = {r.dataset: r.rows for r in full_refresh(spark, source, ws, "2026-01-20 09:00:00").collect()}
-    fact2 = rows_of_spark(spark.read.parquet(ws.warehouse("fact_taxi_trips")).drop("trip_id"))
+    fact2 = rows_of_spark(read_fact(spark, ws.warehouse("fact_taxi_trips")).drop("trip_id"))
     assert first == second and fact1 == fact2
     assert set(first) == {"raw", "silver", "fact", "quarantine", "dimensions", "borough_report", "hourly_report",
                           "fare_histogram", "fare_density", "model_metrics", "acceptance"}

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import threading
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -28,8 +29,8 @@ from tripmart.operators.warehouse import (
     to_fact_rows,
     trip_reasons,
 )
-from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, FEATURE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS
-from tripmart.sources.storage import Workspace, list_files, path_exists, read_text, remove_own_path, write_text
+from tripmart.schemas import CODE_TABLES, FACT_SCHEMA, FEATURE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS
+from tripmart.sources.storage import Workspace, list_dirs, list_files, path_exists, read_text, remove_own_path, write_text
 from tripmart.sources.tables import read_table, table_path
 
 CODE_SOURCES = ["boroughs", "zones", "vendor_codes", "payment_codes", "rate_codes"]
@@ -85,6 +86,40 @@ def write_dimensions(codes: dict[str, DataFrame], warehouse_dir: str, on_violati
     return accepted
 
 
+def committed_loads(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the loads of an appended table whose writing job committed.
+
+    Each load writes its own ``load=<time>-<id>`` folder, and Spark's job
+    commit writes the folder's ``_SUCCESS`` file last, so a load that died
+    half way is never read and a rerun cannot double it.
+    """
+    return [f"{table_path}/{n}" for n in list_dirs(spark, table_path)
+            if n.startswith("load=") and path_exists(spark, f"{table_path}/{n}/_SUCCESS")]
+
+
+def read_loads(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """Every committed load of an appended table, as one DataFrame with ``schema``'s columns."""
+    folders = committed_loads(spark, table_path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*folders).select(*schema.fieldNames())
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The fact table: every committed load."""
+    return read_loads(spark, fact_path, FACT_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine table: every committed load."""
+    return read_loads(spark, quarantine_path, QUARANTINE_SCHEMA)
+
+
+def new_load_folder(table_path: str) -> str:
+    """A fresh folder for one load of an appended table; names sort by load time."""
+    return f"{table_path}/load={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _id_marks(spark: SparkSession, fact_path: str) -> str:
     return f"{fact_path}__ids"
 
@@ -98,9 +133,9 @@ def next_trip_id(spark: SparkSession, fact_path: str) -> int:
     marks = list_files(spark, _id_marks(spark, fact_path))
     if marks:
         return max(int(m) for m in marks if m.isdigit())
-    if not path_exists(spark, fact_path):
+    if not committed_loads(spark, fact_path):
         return 0
-    top = spark.read.parquet(fact_path).agg(F.max("trip_id")).first()[0]
+    top = read_fact(spark, fact_path).agg(F.max("trip_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
@@ -128,7 +163,8 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
     With ``on_violation='quarantine'`` rejected rows are appended, with their
     reasons, to ``quarantine_path``. Accepted rows are appended to the fact
     with trip ids from a range reserved above every id handed out before.
-    Each output is written straight from silver in one pass; row counts come
+    Each output is written straight from silver in one pass, as a new load
+    folder that readers see only once its job has committed; row counts come
     from metrics observed during the writes, not from extra scans.
     """
     checked = trip_reasons(silver, codes)
@@ -140,13 +176,13 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
     accepted = checked.where(~bad).select(*SILVER_COLUMNS)
     first_id = reserve_trip_ids(spark, fact_path, accepted)
     seen_ok = Observation("accepted_trips")
-    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.mode(
-        "append").parquet(fact_path)
+    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.parquet(
+        new_load_folder(fact_path))
     n_rejected = 0
     if quarantine_path is not None:
         seen_bad = Observation("rejected_trips")
         checked.where(bad).select(*SILVER_COLUMNS, "reasons").observe(
-            seen_bad, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(quarantine_path)
+            seen_bad, F.count(F.lit(1)).alias("rows")).write.parquet(new_load_folder(quarantine_path))
         n_rejected = seen_bad.get["rows"]
     return LoadCounts(seen_ok.get["rows"], n_rejected)
 
@@ -272,15 +308,12 @@ class Context:
         if not self._done("fact"):
             counts = load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
                                on_violation="quarantine")
-            if counts.rejected == 0:
-                self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode(
-                    "append").parquet(self.quarantine_path)
             self.mark_done("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
-        return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+        return read_fact(self.spark, self.fact_path)
 
     def quarantine(self) -> DataFrame:
         self.fact()
-        return self.spark.read.parquet(self.quarantine_path)
+        return read_quarantine(self.spark, self.quarantine_path)
 
     def training_split(self) -> DataFrame:
         return split_rows(training_rows(self.silver()))
