@@ -95,3 +95,15 @@ def test_uncommitted_load_is_never_read(spark, scratch):
     silver.limit(1).write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert read_fact(spark, fact).count() == 2
+
+
+def test_load_history_lists_each_committed_load(spark, scratch):
+    from tripmart.plans.stages import load_history
+
+    fact = os.path.join(scratch, "fact")
+    load_fact(spark, clean_trips(raw_trips(spark, {}, {})), code_tables(spark), fact)
+    load_fact(spark, clean_trips(raw_trips(spark, {}, {}, {})), code_tables(spark), fact)
+    history = sorted(load_history(spark, fact).collect(), key=lambda r: r.load)
+    assert [r.rows for r in history] == [2, 3]
+    assert history[0].last_trip_id < history[1].first_trip_id
+    assert sum(r.rows for r in history) == read_fact(spark, fact).count()

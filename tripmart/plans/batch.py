@@ -19,7 +19,7 @@ from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_tr
 from tripmart.operators.requests import quote_request_features, request_features
 from tripmart.operators.warehouse import DIMENSION_ORDER, trip_reasons
 from tripmart.plans.refresh import full_refresh, reload_month, resumable_load
-from tripmart.plans.stages import Context, clean_to_silver, land_raw
+from tripmart.plans.stages import Context, clean_to_silver, land_raw, load_history
 from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, SILVER_COLUMNS
 from tripmart.sources.storage import Workspace, path_exists
 from tripmart.sources.tables import table_path
@@ -481,3 +481,10 @@ def run_passenger_count_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_store_forward_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records by vendor and store-and-forward flag."""
     return insights.store_forward_by_vendor(Context.of(spark, source_dir).raw())
+
+
+def run_fact_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per committed load of the fact, with its rows and trip id range."""
+    ctx = Context.of(spark, source_dir)
+    ctx.fact()
+    return load_history(spark, ctx.fact_path)

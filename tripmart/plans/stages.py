@@ -115,6 +115,23 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return read_loads(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
+def load_history(spark: SparkSession, fact_path: str) -> DataFrame:
+    """One row per committed fact load: its folder name, rows and lowest and highest trip id.
+
+    One aggregation over the loads, grouped by the folder each row's file
+    sits in (Spark's ``_metadata.file_path``).
+    """
+    folders = committed_loads(spark, fact_path)
+    if not folders:
+        return spark.createDataFrame([], "load string, rows bigint, first_trip_id bigint, last_trip_id bigint")
+    rows = spark.read.parquet(*folders).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/(load=[^/]+)/", 1).alias("load"), "trip_id"
+    )
+    return rows.groupBy("load").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("trip_id").alias("first_trip_id"), F.max("trip_id").alias("last_trip_id")
+    )
+
+
 def new_load_folder(table_path: str) -> str:
     """A fresh folder for one load of an appended table; names sort by load time."""
     return f"{table_path}/load={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
