@@ -31,6 +31,9 @@ def test_reloading_a_month_replaces_it(spark, scratch):
     assert sorted((r.source_month, str(r.total_amount)) for r in final.collect()) == [
         ("2025-10", "12.50"), ("2025-10", "30.00"), ("2025-11", "99.00")]
     assert MonthlyFact(spark, root).months() == ["2025-10", "2025-11"]
+    history = MonthlyFact(spark, root).history().collect()
+    assert sorted((r.source_month, r.rows, r.current) for r in history) == [
+        ("2025-10", 2, True), ("2025-11", 1, True), ("2025-11", 2, False), ("2025-11", 2, False)]
 
 
 def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, scratch):

@@ -18,7 +18,7 @@ from tripmart.operators.model import growth_curve, rmse_of, score_rows, training
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
 from tripmart.operators.requests import quote_request_features, request_features
 from tripmart.operators.warehouse import DIMENSION_ORDER, trip_reasons
-from tripmart.plans.refresh import full_refresh, reload_month, resumable_load
+from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month, resumable_load
 from tripmart.plans.stages import Context, clean_to_silver, land_raw, load_history
 from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, SILVER_COLUMNS
 from tripmart.sources.storage import Workspace, path_exists
@@ -488,3 +488,9 @@ def run_fact_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = Context.of(spark, source_dir)
     ctx.fact()
     return load_history(spark, ctx.fact_path)
+
+
+def run_fact_month_history(spark: SparkSession, source_dir: str, month: str = "2025-11") -> DataFrame:
+    """Every committed load of each month of the month-by-month fact, after loading the month twice."""
+    run_reload_month_replace(spark, source_dir, month)
+    return MonthlyFact(spark, Context.of(spark, source_dir).ws.warehouse("fact_by_month")).history()
