@@ -42,3 +42,13 @@ def test_route_filter_and_columns_reach_the_scan(ctx):
 def test_borough_report_aggregates_before_joining_names(ctx):
     p = plan(reports.borough_volume_report(ctx.fact(), ctx.table("zones"), ctx.table("boroughs")))
     assert p.count("HashAggregate") >= 4 and "BroadcastHashJoin" in p
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from tripmart.operators.sizing import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=slots * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
