@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.llm import language, mixing, neighbours, pieces, secrets, simhash, token_counts
+from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, pieces, secrets, simhash, token_counts
 from tripmart.sources.tables import read_table
 
 
@@ -53,3 +53,14 @@ def run_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, source_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def run_license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document, with their licence family."""
+    docs = read_table(spark, source_dir, "documents")
+    return licenses.scan(docs, licenses.train(docs))
+
+
+def run_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return near_vectors.near_duplicates(read_table(spark, source_dir, "embeddings"))
