@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, pieces, secrets, simhash, token_counts
+from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, pieces, secrets, simhash, suffixes, token_counts
 from tripmart.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def run_license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return near_vectors.near_duplicates(read_table(spark, source_dir, "embeddings"))
+
+
+def run_remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return suffixes.remove_repeats(read_table(spark, source_dir, "documents")).drop("kept")
