@@ -66,7 +66,7 @@ def find_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     smallest = _sliding(hashes, width, np.minimum)
     smallest[text[:len(smallest)] != text[length - 1:]] = 0  # strings never cross texts
     padding = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(hashes == _sliding(np.concatenate([padding, smallest, padding]), width, np.maximum)))
+    chosen = np.flatnonzero(hashes == _sliding(np.concatenate([padding, smallest, padding]), width, np.maximum))
     return text[chosen], chosen - (ends - np.diff(ends, prepend=0))[text[chosen]], hashes[chosen]
 
 
