@@ -68,4 +68,4 @@ def run_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
-    return suffixes.remove_repeats(read_table(spark, source_dir, "documents")).drop("kept")
+    return suffixes.remove_repeats(read_table(spark, source_dir, "documents"), return_text=False)

@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
+import zlib
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.llm.batches import text_slices
+from tripmart.sources.storage import shared_root
 
 SUFFIXES_PER_RUN = 50_000
 RUN = "part int, shared binary, rest binary, lengths binary, left binary, owners binary, keys binary, positions binary"
@@ -131,7 +134,7 @@ def _pack(found: dict[tuple[bytes, bytes], list[tuple[int, int]]], size: int, pa
     """Cut suffixes into parts by their first ``size`` bytes; sort and front-code each part."""
     by_part: dict[int, list] = {}
     for (suffix, left), owners in found.items():
-        by_part.setdefault(crc32(suffix[:size]) % parts, []).append((suffix, left, owners))
+        by_part.setdefault(zlib.crc32(suffix[:size]) % parts, []).append((suffix, left, owners))
     for part, rows in by_part.items():
         rows.sort(key=lambda r: r[:2])
         shared = [0] + [_shared(a[0], b[0], 0) for a, b in zip(rows, rows[1:], strict=False)]
@@ -140,7 +143,7 @@ def _pack(found: dict[tuple[bytes, bytes], list[tuple[int, int]]], size: int, pa
         columns = [np.array(shared, np.int32).tobytes(), b"".join(rest), np.array([(len(x), len(r[1])) for x, r in zip(rest, rows, strict=True)], np.int32).tobytes(),
                    b"".join(r[1] for r in rows), np.array([len(r[2]) for r in rows], np.int32).tobytes(),
                    np.array([o[0] for o in owners], np.int64).tobytes(), np.array([o[1] for o in owners], np.int64).tobytes()]
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32())] + [pa.array([c], pa.binary()) for c in columns],
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32())] + [pa.array([zlib.compress(c, 1)], pa.binary()) for c in columns],
                                          names=["part", "shared", "rest", "lengths", "left", "owners", "keys", "positions"])
 
 
@@ -157,7 +160,7 @@ def _unpack(row: dict) -> tuple[list[bytes], np.ndarray, list[bytes]]:
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
     """Spans around anchors in which every byte lies in a string of ``length`` bytes that repeats."""
-    rows = table.to_pylist()
+    rows = [{n: zlib.decompress(c) for n, c in r.items() if n != "part"} for r in table.to_pylist()]
     runs = [_unpack(r) for r in rows]
     order = np.array(list(LoserTree([r[:2] for r in runs])), np.int64)
     first = np.cumsum([0] + [len(r[0]) for r in runs])[order[:, 0]] + order[:, 1]  # in the order of the runs
@@ -188,21 +191,25 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     return pa.table({"key": keys[hit], "start": (at - span[:, 0])[hit], "stop": (at + span[:, 1])[hit]})
 
 
-def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
-    """``key, start, stop`` (bytes): spans of ``texts`` (``key, text``) made of strings that occur again."""
-    size = length // 2
-
+def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """``key, positions``: anchors of ``texts`` (``key, text``) whose window hash occurs again."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 2_000_000):
                 text, position, hashed = find_anchors(part.column("text").cast(pa.binary()).to_pylist(), length)
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), pa.array(position, pa.int32()),
-                                                  pa.array(hashed.view(np.int64))], names=["key", "position", "hash"])
+                short = (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)  # some meet by chance; merging tells
+                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text)), pa.array(position, pa.int32()), pa.array(short)],
+                                                 names=["key", "position", "hash"])
 
-    found = texts.mapInArrow(anchors, "key bigint, position int, hash bigint")
+    found = texts.mapInArrow(anchors, "key bigint, position int, hash int")
     again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    places = found.join(again, "hash", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions")).checkpoint()
-    suffixes = places.agg(F.sum(F.size("positions"))).first()[0] or 0
+    return found.join(again, "hash", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions"))
+
+
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``key, start, stop`` (bytes): spans around the ``positions`` of ``texts`` made of strings that occur again."""
+    size = length // 2
+    suffixes = texts.agg(F.sum(F.size("positions"))).first()[0] or 0
     parts = max(8, math.ceil(suffixes / SUFFIXES_PER_RUN))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,39 +226,47 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
                     held, owners = {}, 0
         yield from _pack(held, size, parts)
 
-    sorted_runs = texts.join(places, "key").select("key", "text", "positions").mapInArrow(runs, RUN)
-    return (sorted_runs.repartition(parts, "part").groupBy("part")
+    return (texts.select("key", "text", "positions").mapInArrow(runs, RUN).repartition(parts, "part").groupBy("part")
             .applyInArrow(lambda table: _repeats(table, length), "key bigint, start bigint, stop bigint"))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200, return_text: bool = True) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the table.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept binary``: the size of the UTF-8 text,
-    bytes and maximal runs removed, and the hash and bytes of what is left. Strings never cross texts, may
-    overlap, and are judged on the input. A null text counts as empty; ids may be null or repeat.
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: the size of the UTF-8 text, bytes and
+    maximal runs removed, and the hash of what is left; with ``return_text`` also those bytes, ``kept``.
+    Strings never cross texts, may overlap, and are judged on the input. A null text counts as empty; ids
+    may be null or repeat.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = (repeated_spans(keyed.select("key", "text"), length).groupBy("key")
+    # Only texts that may hold repeats are carried on; the results of the others are known here.
+    path = f"{shared_root(docs.sparkSession)}/repeats-{uuid.uuid4()}"
+    carried = F.col("text") if return_text else F.when(F.col("positions").isNotNull(), F.col("text"))
+    (keyed.join(_repeated_anchors(keyed.select("key", "text"), length), "key", "left")
+     .select("key", "doc_id", "positions", carried.alias("text"), F.octet_length("text").cast("bigint").alias("n_bytes"),
+             F.sha2("text", 256).alias("sha")).write.option("compression", "zstd").parquet(path))
+    texts = docs.sparkSession.read.parquet(path)
+    spans = (_repeated_spans(texts.where("positions is not null"), length).groupBy("key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")))
-    kind = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
-                for data, found in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("spans").to_pylist(), strict=True):
-                    kept, at, end, runs = [], 0, -1, 0
-                    for span in found or ():
-                        if span["start"] > end:
+                for row in part.select(["text", "spans", "n_bytes", "sha"]).to_pylist():
+                    data, kept, at, runs = (row["text"] or "").encode(), [], 0, 0
+                    for span in row["spans"] or ():
+                        if not runs or span["start"] > at:
                             kept.append(data[at:span["start"]])
                             runs += 1
-                        at = end = max(end, span["stop"])
+                        at = max(at, span["stop"])
                     kept = b"".join([*kept, data[at:]])
-                    rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows, strict=True))],
-                                                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+                    rows.append((row["n_bytes"], len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest() if runs else row["sha"], kept))
+                columns = [pa.array(c) for c in zip(*rows, strict=True)][:5 if return_text else 4]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=names)
+
+    schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType)] + T.StructType.fromDDL(
+        "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", kept binary" * return_text).fields)
+    names = schema.names
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans", "n_bytes", "sha").mapInArrow(cut, schema)
