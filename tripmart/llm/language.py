@@ -81,7 +81,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int
     summed = chosen.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
     counts = counts.reshape(len(languages), len(LENGTHS), BUCKETS) + 0.5
-    log_prob = np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(len(languages), -1)
+    log_prob = np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(len(languages), len(LENGTHS) * BUCKETS)
     return LanguageModel(tuple(languages), np.ascontiguousarray(log_prob.T, np.float32))
 
 

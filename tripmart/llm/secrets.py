@@ -82,7 +82,10 @@ def train(docs: DataFrame, text: str = "text", max_docs: int = 20_000, random_st
     draw = random.Random(1)
     secret = secret + _transitions(["".join(draw.choices(ALPHABETS[i % len(ALPHABETS)], k=32))
                                     for i in range(random_strings)]).reshape(128, 128)
-    log = [np.log((c + 0.5) / (c + 0.5).sum(axis=1, keepdims=True)) for c in (secret, ordinary)]
+    log = []
+    for c in (secret, ordinary):  # rare transitions lean on how common the second character is
+        common = (c.sum(axis=0) + 0.5) / (c.sum() + 64)
+        log.append(np.log((c + 5 * common) / (c.sum(axis=1, keepdims=True) + 5)))
     return log[0] - log[1]
 
 
