@@ -67,12 +67,12 @@ def _split_memory_mb(spark) -> int:
     return int(max(32, min(1024, heap_mb // (2 * max(1, slots)))))
 
 
-def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 32,
+def fare_pipeline(num_trees: int = 50, max_depth: int = 12, seed: int = 42, max_bins: int = 265,
                   max_memory_mb: int = 256) -> Pipeline:
     """VectorAssembler over the six features, then a random-forest regressor on total_amount.
 
     Every tree may split on every feature (``featureSubsetStrategy='all'``);
-    trees differ by their bootstrap samples. Node ids are cached and each
+    trees differ by their bootstrap samples. ``max_bins`` allows a split between any two zones. Node ids are cached and each
     pass over the data may gather ``max_memory_mb`` of node statistics, so
     deep trees need few passes.
     """

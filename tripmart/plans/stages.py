@@ -41,9 +41,12 @@ def land_raw(spark: SparkSession, source_path: str, raw_path: str) -> DataFrame:
 
     Rows, columns, types and values are kept as delivered; only the file
     layout may change, so that a delivery of a few large row groups is
-    stored as enough files for every later stage to run in parallel.
+    stored as enough files for every later stage to run in parallel. A file
+    that lacks a source column is refused before anything is written.
     """
-    spread(spark.read.parquet(source_path)).write.mode("overwrite").parquet(raw_path)
+    delivered = spark.read.parquet(source_path)
+    require_source_columns(delivered.schema)
+    spread(delivered).write.mode("overwrite").parquet(raw_path)
     return spark.read.parquet(raw_path)
 
 
@@ -172,7 +175,7 @@ def reserve_trip_ids(spark: SparkSession, fact_path: str, rows: DataFrame) -> in
 
 
 def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame], fact_path: str,
-              quarantine_path: str | None = None, on_violation: str = "fail") -> LoadCounts:
+              quarantine_path: str | None = None, on_violation: str = "fail", load: str | None = None) -> LoadCounts:
     """Validate silver trips, then append the accepted rows to the fact table.
 
     By default a first, aggregate-only pass counts rows that break a fact
@@ -182,8 +185,11 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
     with trip ids from a range reserved above every id handed out before.
     Each output is written straight from silver in one pass, as a new load
     folder that readers see only once its job has committed; row counts come
-    from metrics observed during the writes, not from extra scans.
+    from metrics observed during the writes, not from extra scans. A load
+    given a name (``load``) replaces its earlier attempt instead of adding to it.
     """
+    if on_violation == "quarantine" and quarantine_path is None:
+        raise ValueError("quarantine mode needs a quarantine path, or rejected trips would be lost")
     checked = trip_reasons(silver, codes)
     bad = F.size("reasons") > 0
     if on_violation != "quarantine":
@@ -193,13 +199,14 @@ def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame
     accepted = checked.where(~bad).select(*SILVER_COLUMNS)
     first_id = reserve_trip_ids(spark, fact_path, accepted)
     seen_ok = Observation("accepted_trips")
-    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.parquet(
-        new_load_folder(fact_path))
+    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.mode("overwrite").parquet(
+        f"{fact_path}/load={load}" if load else new_load_folder(fact_path))
     n_rejected = 0
     if quarantine_path is not None:
         seen_bad = Observation("rejected_trips")
         checked.where(bad).select(*SILVER_COLUMNS, "reasons").observe(
-            seen_bad, F.count(F.lit(1)).alias("rows")).write.parquet(new_load_folder(quarantine_path))
+            seen_bad, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                f"{quarantine_path}/load={load}" if load else new_load_folder(quarantine_path))
         n_rejected = seen_bad.get["rows"]
     return LoadCounts(seen_ok.get["rows"], n_rejected)
 
@@ -271,10 +278,11 @@ class Context:
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> "Context":
-        key = (spark.sparkContext.applicationId, source_dir, ws.root if ws else None)
+        ws = ws or Workspace.for_source(spark, source_dir)
+        key = (spark.sparkContext.applicationId, source_dir, ws.root)
         with _BUILD_LOCK:
             if key not in _CONTEXTS:
-                _CONTEXTS[key] = cls(spark, source_dir, ws or Workspace.for_source(spark, source_dir))
+                _CONTEXTS[key] = cls(spark, source_dir, ws)
             return _CONTEXTS[key]
 
     def table(self, name: str) -> DataFrame:
@@ -324,7 +332,7 @@ class Context:
     def fact(self) -> DataFrame:
         if not self._done("fact"):
             counts = load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
-                               on_violation="quarantine")
+                               on_violation="quarantine", load="delivered")
             self.mark_done("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
         return read_fact(self.spark, self.fact_path)
 

@@ -81,6 +81,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def delivered_files(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and time of every file below ``folder``, sorted: changes with every delivery."""
+    p, fs = _hadoop_path(spark, folder)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (staging, attempts)."""
     p, fs = _hadoop_path(spark, path)
@@ -107,11 +119,20 @@ class Workspace:
     root: str
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str, run: str | None = None) -> "Workspace":
-        """Workspace for ``source_dir`` under the shared root, one per application run."""
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        run = run or spark.sparkContext.applicationId
-        return cls(f"{shared_root(spark)}/tripmart/{run}/{tag}")
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "Workspace":
+        """Workspace for what lies in ``source_dir`` now, under the shared root.
+
+        A restarted application finds the same one; new or replaced files lead to a new, empty one.
+        """
+        files = delivered_files(spark, source_dir)
+        tag = hashlib.sha1("\n".join([source_dir.rstrip("/"), *files]).encode()).hexdigest()[:16]
+        return cls(f"{shared_root(spark)}/tripmart/delivered/{tag}")
+
+    @classmethod
+    def for_stream(cls, spark: SparkSession, source_dir: str) -> "Workspace":
+        """Workspace of the streams that follow ``source_dir``, whatever is delivered there."""
+        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        return cls(f"{shared_root(spark)}/tripmart/streams/{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
