@@ -113,13 +113,18 @@ def _tables_needed(nodes: int, threshold: float, recall: float) -> int:
     return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def _refine(nodes: DataFrame, lists: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Compare the neighbours of every node, in either direction, with one another."""
+def _refine(nodes: DataFrame, lists: DataFrame, size: int, turn: int, threshold: float) -> DataFrame:
+    """Compare the neighbours of every node, in either direction, with one another.
+
+    A node's neighbours are dealt into blocks of about ``4 * size``, in another way at every ``turn``; all blocks
+    are compared within themselves, so the work for vectors in very many lists grows in step with those lists.
+    """
     known = lists.select("node", "other").unionByName(lists.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "other")))
-    members = known.withColumn("turn", turn).where(F.col("turn") <= 4 * size)
+    blocks = known.groupBy("node").agg(F.ceil(F.count("*") / (4 * size)).alias("blocks"))
+    block = F.pmod(F.xxhash64(F.lit(turn), "node", "other"), F.col("blocks")).alias("block")
+    members = known.join(blocks, "node").select("node", "other", block)
     rows = members.join(nodes.select(F.col("node").alias("other"), "embedding"), "other")
-    around = rows.groupBy("node").agg(F.collect_list("other").alias("ids"), F.flatten(F.collect_list("embedding")).alias("flat"))
+    around = rows.groupBy("node", "block").agg(F.collect_list("other").alias("ids"), F.flatten(F.collect_list("embedding")).alias("flat"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +198,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, size: int = 8,
         width = size * 2 ** min(turn // 2, 3)
         met = _by_codes(nodes, range(turn * tables, (turn + 1) * tables), size, threshold)
         lists = _best_lists(met if lists is None else met.unionByName(lists), width, threshold).checkpoint()
-        found = _refine(nodes, lists.where("listed"), size, threshold).checkpoint()
+        found = _refine(nodes, lists.where("listed"), width, turn, threshold).checkpoint()
         links = lists.unionByName(found, allowMissingColumns=True).where("joins").select("node", "other")
         groups = connected_components(links if joins is None else links.unionByName(joins), "node", "other").checkpoint()
         joins = groups.select("node", F.col("component").alias("other"))
