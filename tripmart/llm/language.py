@@ -52,16 +52,19 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 20_000) -> LanguageModel:
     """Fit on rows whose text and language are not null.
 
-    Of more than ``max_docs`` labelled rows about that many are used, chosen by a hash of the text, so a
-    rerun learns the same model. Without any labelled row the model knows no language.
+    Of a language with more than ``max_docs`` rows about that many are used, chosen by a hash of the text, so a
+    rerun learns the same model; rarer languages are learned from all their rows. Without any labelled row the
+    model knows no language.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
     if len(known) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     languages = sorted(known)
-    share = min(1.0, max_docs / max(1, sum(known.values())))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    limits = docs.sparkSession.createDataFrame([(name, int(min(1.0, max_docs / n) * (1 << 40))) for name, n in known.items()],
+                                               "lang string, below bigint")
+    chosen = (labelled.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("below"))
+              .select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(languages) * len(LENGTHS) * BUCKETS, np.int64)
