@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import language, mixing, pieces, secrets, simhash
@@ -18,8 +19,10 @@ from tripmart.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without a letter."""
-    found = language.predict(docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns}),
-                             language.train(docs.where(~language.held_out())), "doc_text")
+    model = language.train(docs.where(~language.held_out()))
+    if not model.languages:  # nothing is labelled: every text with a letter is in the one language there is
+        model = language.LanguageModel(("any",), np.zeros((len(language.LENGTHS) * language.BUCKETS, 1), np.float32))
+    found = language.predict(docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns}), model, "doc_text")
     kept = found.where(found["lang_pred"] != language.UNDETERMINED)
     return kept.select(*[kept[f"doc_{c}"].alias(c) for c in docs.columns])
 
