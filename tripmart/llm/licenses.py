@@ -3,7 +3,8 @@
 A logistic regression over hashed word n-grams sorts every paragraph into a licence family or the
 unknown class. It is trained on notices written from the forms and names below and on paragraphs of the
 corpus itself, and calibrated on other paragraphs of the corpus. A prediction counts only if the
-paragraph also holds most of a known notice of that family. All work is done by DataFrame functions and
+paragraph also holds most of a known notice of that family. Paragraphs are lines, and lines joined with those
+after them, since notices are often wrapped. All work is done by DataFrame functions and
 Spark's own learning library.
 """
 
@@ -12,10 +13,12 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+WRAPPED = 4  # lines that a wrapped notice may run over
+REACH = 200  # characters on either side of a line's end that are read for a wrapped notice, more than the longest one has
 
 # How notices name a licence.
 FORMS = (
@@ -75,6 +78,23 @@ def paragraphs(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> D
     return lines.where(F.col("content").rlike(r"\S"))
 
 
+def _passages(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """``doc_id, row, paragraph, lines``: each line alone, and its end with the starts of one or more lines after it.
+
+    ``row`` tells documents with equal ids apart. Joined lines end at a blank line.
+    """
+    lines = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.split(F.col(text), "\n").alias("all"))
+    each = lines.select("doc_id", "row", F.posexplode(F.transform("all", lambda line, i: F.struct(
+        line.alias("line"), F.transform(F.slice("all", i + 2, WRAPPED - 1), lambda x: F.substring(x, 1, REACH)).alias("after")))).alias("paragraph", "at"))
+    each = each.select("doc_id", "row", "paragraph", "at.*").where(F.col("line").rlike(r"\S"))
+    blank = F.array_position(F.transform("after", lambda x: x.rlike(r"\S")), False).cast("int")
+    after = F.when(blank > 0, F.slice("after", 1, F.greatest(blank - 1, F.lit(0)))).otherwise(F.col("after"))
+    ending = F.array(F.expr(f"right(line, {REACH})"))
+    joined = F.transform(F.sequence(F.lit(1), F.size("after")), lambda n: F.concat(ending, F.slice("after", 1, n)))
+    passages = F.concat(F.array(F.array("line")), F.when(F.size("after") > 0, joined).otherwise(F.array().cast("array<array<string>>")))
+    return each.withColumn("after", after).select("doc_id", "row", "paragraph", F.explode(passages).alias("lines"))
+
+
 def _features(content: DataFrame, buckets: int) -> DataFrame:
     hashing = HashingTF(inputCol="_grams", outputCol="features", numFeatures=buckets, binary=True)
     return hashing.transform(_with_grams(content, "content", "_grams")).drop("_grams")
@@ -129,17 +149,27 @@ def train(docs: DataFrame, text: str = "text", max_docs: int = 2_000, buckets: i
 def scan(docs: DataFrame, model: LicenseModel, text: str = "text", doc_id: str = "doc_id", min_similarity: float = 0.6) -> DataFrame:
     """Licence notices in whole texts: ``doc_id, paragraph, family, probability, similarity``.
 
-    ``paragraph`` counts lines from 0. ``similarity`` is the largest share of a known notice of that
-    family found in the paragraph. Null and empty texts have no notices; rows with equal ids are
+    ``paragraph`` counts lines from 0; a notice wrapped over several lines has the number of its first.
+    ``similarity`` is the largest share of a known notice of that family found there. Of overlapping finds
+    the most similar counts, whatever its family. Null and empty texts have no notices; rows with equal ids are
     scanned separately.
     """
     believed = (F.col("family") != UNKNOWN) & (F.col("probability") >= model.cutoff)
     # Exploding keeps the believed rows; a filter would be pushed down, and repeat the scoring expressions on its way.
     hit = F.explode(F.when(believed, F.array(F.struct("content", "family", "probability")))).alias("hit")
-    scored = model.score(paragraphs(docs, text, doc_id)).select("doc_id", "paragraph", hit).select("doc_id", "paragraph", "hit.*").checkpoint()
+    place = ["doc_id", "row", "paragraph", "last"]
+    content = _passages(docs, text, doc_id).select("doc_id", "row", "paragraph", (F.col("paragraph") + F.size("lines") - 1).alias("last"),
+                                                   F.array_join("lines", " ").alias("content"))
+    scored = model.score(content).select(*place, hit).select(*place, "hit.*").checkpoint()
     found = _with_grams(scored, "content", "own").drop("content").checkpoint()
     # The known notices are a fixed, short list.
     notices = _with_grams(templates(docs.sparkSession), "notice", "grams").groupBy("family").agg(F.collect_set("grams").alias("notices"))
     shares = F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("own"))) / F.size(F.array_distinct(n)))
-    return (found.join(F.broadcast(notices), "family").withColumn("similarity", F.array_max(shares))
-            .where(F.col("similarity") >= min_similarity).select("doc_id", "paragraph", "family", "probability", "similarity"))
+    similar = (found.join(F.broadcast(notices), "family").withColumn("similarity", F.array_max(shares))
+               .where(F.col("similarity") >= min_similarity))
+    # The most similar first, then the fewest lines, then the latest start.
+    similar = similar.withColumn("find", F.struct("similarity", (F.col("paragraph") - F.col("last")).alias("short"), "paragraph", "last"))
+    near = Window.partitionBy("row").orderBy("paragraph").rangeBetween(1 - WRAPPED, WRAPPED - 1)
+    better = F.exists("around", lambda f: (f > F.col("find")) & (f["paragraph"] <= F.col("last")) & (f["last"] >= F.col("paragraph")))
+    return (similar.withColumn("around", F.collect_list("find").over(near)).where(~better)
+            .select("doc_id", "paragraph", "family", "probability", "similarity"))
