@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, pieces, secrets, simhash, suffixes, token_counts
+from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, pieces, secrets, simhash, suffixes, token_counts, token_files
+from tripmart.sources.storage import shared_root
 from tripmart.sources.tables import read_table
 
 
@@ -69,3 +72,11 @@ def run_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return suffixes.remove_repeats(read_table(spark, source_dir, "documents"), return_text=False)
+
+
+def run_write_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files; where each document lies in them, and a checksum."""
+    folder = f"{shared_root(spark)}/token-files-{uuid.uuid4()}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer, folder, end_id=1)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
