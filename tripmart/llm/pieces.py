@@ -8,6 +8,7 @@ the SentencePiece library and stop the job if one id differs.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -116,15 +117,18 @@ def _merges(model: PieceModel, vocab: dict[str, int]) -> list[tuple[str, str]]:
     return [(left, right) for *_, left, right in sorted(found, key=lambda x: x[:2])]
 
 
-def build_tokenizer(model: PieceModel):
-    """A ``tokenizers.Tokenizer`` with the model's normaliser, blanks, scores and byte fallback."""
+def build_tokenizer(model: PieceModel, remembered: int = 10_000):
+    """A ``tokenizers.Tokenizer`` with the model's normaliser, blanks, scores and byte fallback.
+
+    It keeps the ids of up to ``remembered`` strings between blanks.
+    """
     from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
     vocab = {p: i for i, p in enumerate(model.pieces)}
     if model.algorithm == BPE:
         # Control pieces are no text: a document that spells "<s>" gets the pieces of those characters.
         core = models.BPE(vocab=vocab, merges=_merges(model, vocab), unk_token=model.pieces[model.unk_id],
-                          fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=200_000)
+                          fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=remembered)
     else:
         core = models.Unigram(list(zip(model.pieces, model.scores, strict=True)), unk_id=model.unk_id,
                               byte_fallback=model.byte_fallback)
@@ -166,16 +170,20 @@ class Encoder:
         import sentencepiece
 
         self.model = read_model(data)
-        self.tokenizer = build_tokenizer(self.model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.audit_every = audit_every
         self.by_word = (self.model.words_apart and self.model.keeps_text and self.model.byte_fallback
                         and self.model.add_dummy_prefix)
         if self.by_word:
             self.end = self.model.pieces.index("<0x00>")
-            self.word_tokenizer = build_tokenizer(self.model)
+            self.word_tokenizer = build_tokenizer(self.model, remembered=0)  # its strings of many words never recur
             self.word_tokenizer.normalizer = self.word_tokenizer.pre_tokenizer = None
 
+    @functools.cached_property
+    def tokenizer(self):
+        """Encodes whole texts, where words cannot be encoded one by one."""
+        return build_tokenizer(self.model)
+
     def _audit(self, texts: list[str], ids: list[list[int]]) -> None:
         if self.reference.encode(texts, num_threads=1) != ids:
             raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree")
