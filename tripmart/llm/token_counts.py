@@ -1,12 +1,13 @@
 """Token counts under a unigram model, without encoding every document.
 
-Words repeat and share their beginnings. Each task keeps a trie of the distinct words it has met. A
+Words repeat and share their beginnings. Each Python process keeps a trie of the distinct words it has met. A
 node holds the best score of any segmentation that ends there and the number of tokens in it, so a
 prefix shared by many words is scored once; a document's count is the sum over its words.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable
 
@@ -42,7 +43,7 @@ class PrefixTrie:
 
     def __init__(self, scores: dict[str, float], max_nodes: int = 500_000) -> None:
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        self.tails = {piece[i:] for piece in scores for i in range(len(piece))}
         self.unknown = min(scores.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
         self._clear()
@@ -61,8 +62,11 @@ class PrefixTrie:
             top, n = best[before] + self.scores[char], tokens[before] + 1
         else:
             top, n = best[before] + self.unknown, tokens[before] + len(char.encode("utf-8", "surrogatepass"))
-        for start in range(end - 2, max(-1, end - self.longest - 1), -1):
-            score = self.scores.get(word[start:end])
+        for start in range(end - 2, -1, -1):
+            piece = word[start:end]
+            if piece not in self.tails:  # nor does any longer piece end here
+                break
+            score = self.scores.get(piece)
             if score is not None and best[path[start]] + score >= top:
                 top, n = best[path[start]] + score, tokens[path[start]] + 1
         return top, n
@@ -93,6 +97,12 @@ class PrefixTrie:
         return self.tokens[node]
 
 
+@functools.lru_cache(maxsize=1)
+def _trie(data: bytes, max_nodes: int) -> PrefixTrie:
+    """The trie of this Python process: later tasks find the words of earlier ones."""
+    return PrefixTrie({p.replace(MARK, " "): s for p, s in unigram_scores(read_model(data)).items()}, max_nodes)
+
+
 def count_tokens(docs: DataFrame, model_path: str, text: str = "text", keep: list[str] | None = None,
                  max_nodes: int = 500_000) -> DataFrame:
     """Number of unigram tokens of every whole text.
@@ -103,7 +113,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", keep: lis
     data = read_file(docs, model_path)
 
     def compute() -> Callable[[list], list[pa.Array]]:
-        trie = PrefixTrie({p.replace(MARK, " "): s for p, s in unigram_scores(read_model(data)).items()}, max_nodes)
+        trie = _trie(data, max_nodes)
 
         def columns(texts: list) -> list[pa.Array]:
             split = [WORD.findall(" " + t) if t else [] for t in texts]
