@@ -10,6 +10,9 @@ Spark's own learning library.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -101,10 +104,13 @@ def _features(content: DataFrame, buckets: int) -> DataFrame:
 
 
 class LicenseModel:
-    """The classifier, its families in label order, and the probability a family needs to be believed."""
+    """The classifier, its families in label order, and the probability a family needs to be believed.
+
+    ``common`` counts the ordinary paragraphs of the training rows that hold a word of a known notice.
+    """
 
-    def __init__(self, classifier: LogisticRegressionModel, families: list[str], cutoff: float, buckets: int) -> None:
-        self.classifier, self.families, self.cutoff, self.buckets = classifier, families, cutoff, buckets
+    def __init__(self, classifier: LogisticRegressionModel, families: list[str], cutoff: float, buckets: int, common: dict[str, int]) -> None:
+        self.classifier, self.families, self.cutoff, self.buckets, self.common = classifier, families, cutoff, buckets, common
 
     def score(self, content: DataFrame) -> DataFrame:
         """Add ``family`` and ``probability`` of the likeliest class to rows with ``content``."""
@@ -138,14 +144,30 @@ def train(docs: DataFrame, text: str = "text", max_docs: int = 2_000, buckets: i
     examples = (notices.unionByName(mixed).withColumn("weight", F.lit(1.0))
                 .unionByName(ordinary.where("learn").select("content", F.lit(UNKNOWN).alias("family"), F.lit(1.0).alias("weight"))))
     examples = _features(examples, buckets).select("features", label.alias("label"), "weight").coalesce(4).checkpoint()
+    words = _with_grams(notices, "content", "grams").select(F.explode("grams").alias("word")).distinct()
+    usual = _with_grams(ordinary, "content", "grams").select(F.explode(F.array_distinct("grams")).alias("word"))
+    common = {r["word"]: r["count"] for r in usual.join(F.broadcast(words), "word").groupBy("word").count().collect()}
     model = LogisticRegression(maxIter=25, regParam=1e-4, family="multinomial", weightCol="weight").fit(examples)
-    fitted = LicenseModel(model, families, 0.5, buckets)
+    fitted = LicenseModel(model, families, 0.5, buckets, common)
     alarms = fitted.score(ordinary.where("not learn")).select(F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0).alias("p"))
     reached = alarms.agg(F.percentile_approx("p", 1 - false_alarms, 10_000)).first()[0]
     fitted.cutoff = max(0.5, reached or 0.0)
     return fitted
 
 
+def telling_words(spark: SparkSession, common: dict[str, int], min_similarity: float) -> list[str]:
+    """Words of which every text that holds a share ``min_similarity`` of some known notice has at least one.
+
+    Such a text misses at most the rest of the notice's words and pairs, so of any more than that it has one.
+    The notice's rarest are taken, and of a pair its rarer word.
+    """
+    found = set()
+    for row in _with_grams(templates(spark), "notice", "grams").select(F.array_distinct("grams").alias("grams")).collect():  # a fixed list
+        rare = sorted((min((common.get(w, 0), w) for w in gram.split(" ")) for gram in row["grams"]))
+        found.update(word for _, word in rare[:len(rare) - math.ceil(min_similarity * len(rare) - 1e-9) + 1])
+    return sorted(found)
+
+
 def scan(docs: DataFrame, model: LicenseModel, text: str = "text", doc_id: str = "doc_id", min_similarity: float = 0.6) -> DataFrame:
     """Licence notices in whole texts: ``doc_id, paragraph, family, probability, similarity``.
 
@@ -158,7 +180,9 @@ def scan(docs: DataFrame, model: LicenseModel, text: str = "text", doc_id: str =
     # Exploding keeps the believed rows; a filter would be pushed down, and repeat the scoring expressions on its way.
     hit = F.explode(F.when(believed, F.array(F.struct("content", "family", "probability")))).alias("hit")
     place = ["doc_id", "row", "paragraph", "last"]
-    content = _passages(docs, text, doc_id).select("doc_id", "row", "paragraph", (F.col("paragraph") + F.size("lines") - 1).alias("last"),
+    words = "|".join(map(re.escape, telling_words(docs.sparkSession, model.common, min_similarity)))
+    telling = f"(?iu)(?<![a-z0-9])(?:{words})(?![a-z0-9])"
+    content = _passages(docs.where(F.col(text).rlike(telling)), text, doc_id).where(F.array_join("lines", " ").rlike(telling)).select("doc_id", "row", "paragraph", (F.col("paragraph") + F.size("lines") - 1).alias("last"),
                                                    F.array_join("lines", " ").alias("content"))
     scored = model.score(content).select(*place, hit).select(*place, "hit.*").checkpoint()
     found = _with_grams(scored, "content", "own").drop("content").checkpoint()
