@@ -5,9 +5,9 @@ angle that the cluster spans, bounds every member's inner product with that cand
 candidates are sorted by that bound once, and its members walk down the shared list until the bound shows that
 nothing further on can be among their best. The result is exact.
 
-Spark deals the candidates over blocks; each pair of cluster and block is one group of bounded size, with a list
-of its own, and the blocks' best rows are merged. Candidates that no member of a cluster can use are never sent
-to it.
+Spark deals the candidates over blocks and neighbouring clusters over groups, both of bounded size. One task
+compares a group with a block, cluster by cluster, and the blocks' best rows are merged. Candidates that no
+member of a group can use are never sent to it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from tripmart.llm.vectors import matrix, sample_share
 
 CLUSTER_SAMPLE = 4_096  # anchors that cluster centres are learned from
 MAX_CLUSTERS = 64
-MEMBERS = 10_000  # anchors that share one list
-CANDIDATES = 50_000  # rows of one list
+MEMBERS = 10_000  # anchors of one group
+CANDIDATES = 50_000  # rows of one block
 STEP = 1_024  # rows of a list scored at once
 MEMBERS_AT_ONCE = 2_000
 FIRST_LOOK = 20_000  # rows that first, lower bounds of the best scores come from
@@ -56,6 +56,11 @@ def _angles(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(directions @ centres.T, -1, 1))
 
 
+def _bound(directions: np.ndarray, length: np.ndarray, centres: np.ndarray, spread: np.ndarray | float) -> np.ndarray:
+    """Most that a unit vector within ``spread`` of each centre can score with each row."""
+    return length[:, None] * np.cos(np.maximum(0, _angles(directions, centres) - spread))
+
+
 def _centres(anchors: DataFrame) -> np.ndarray:
     """Directions of the cluster centres, by a few rounds of spherical k-means on a bounded sample."""
     count = anchors.count()
@@ -139,7 +144,7 @@ def _search(anchors: DataFrame, rows: DataFrame, centres: np.ndarray, same_label
     """
     spark = rows.sparkSession
     dealt = spark.sparkContext.broadcast(centres)  # at most MAX_CLUSTERS vectors
-    shards = max(1, -(-anchors.count() // MEMBERS))  # a cluster with very many anchors has several lists
+    parts = max(1, -(-anchors.count() // MEMBERS))  # a cluster with very many anchors has several lists
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,49 +159,58 @@ def _search(anchors: DataFrame, rows: DataFrame, centres: np.ndarray, same_label
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema)
     placed = anchors.mapInArrow(place, f"{fields}, cluster int, spread double, need double").withColumn(
-        "list", F.col("cluster") * shards + F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).checkpoint()
-    # One row per list of up to MEMBERS anchors.
-    lists = placed.groupBy("list").agg(F.first("cluster").alias("cluster"), F.max("spread").alias("spread"), F.min("need").alias("need")).toArrow()
-    known = spark.sparkContext.broadcast({n: lists[n].to_numpy() for n in lists.column_names})
+        "list", F.col("cluster") * parts + F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).checkpoint()
+    # One row per list; lists side by side form groups of about MEMBERS anchors.
+    lists = placed.groupBy("list").agg(F.first("cluster").alias("cluster"), F.max("spread").alias("spread"), F.min("need").alias("need"),
+                                       F.count("*").alias("members")).orderBy("list").toArrow()
+    to = {n: lists[n].to_numpy() for n in lists.column_names}
+    to["group"] = np.cumsum(to["members"]) // (MEMBERS + 1)
+    known = spark.sparkContext.broadcast(to)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to = known.value
+        groups, first = np.unique(to["group"], return_index=True)
         for batch in batches:
             directions, length = _directions(matrix(batch.column("vector")))
-            angle = _angles(directions, dealt.value)[:, to["cluster"]]
-            bound = length[:, None] * np.cos(np.maximum(0, angle - to["spread"]))
-            useful = bound + np.abs(bound) * 1e-9 + 1e-3 >= to["need"]
-            what, where = np.nonzero(useful)
-            for at in range(0, len(what), 10_000):
-                cut = what[at:at + 10_000]
-                part = batch.take(pa.array(cut))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(to["list"][where[at:at + 10_000]], pa.int32()), pa.array(bound[cut, where[at:at + 10_000]])],
-                                                 names=[*batch.schema.names, "list", "bound"])
+            bound = _bound(directions, length, dealt.value[to["cluster"]], to["spread"])
+            useful = np.logical_or.reduceat(bound + np.abs(bound) * 1e-9 + 1e-3 >= to["need"], first, axis=1)
+            for place, group in enumerate(groups):
+                part = batch.filter(pa.array(useful[:, place]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), group, np.int64))],
+                                                 names=[*batch.schema.names, "group"])
 
     blocks = max(1, -(-rows.count() // CANDIDATES))
     row_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    offered = rows.mapInArrow(offer, f"{row_fields}, list int, bound double").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    asking = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    offered = rows.mapInArrow(offer, f"{row_fields}, group bigint").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    group_of = spark.createDataFrame([(int(a), int(b)) for a, b in zip(to["list"], to["group"])], "list int, group bigint")
+    asking = placed.join(F.broadcast(group_of), "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if len(left) and len(right):
-            right = right.sort_by([("bound", "descending"), ("vec_id", "ascending")])
+            right = right.sort_by("vec_id")
             own, other = _codes(left["label"].combine_chunks(), right["label"].combine_chunks())
             candidates = {"id": right["vec_id"].to_numpy(), "label": other, "vector": matrix(right["vector"])}
-            vectors, ids = matrix(left["vector"]), left["vec_id"].to_numpy()
-            floor, cap = (np.array(left[c].to_pylist(), np.int64) for c in ("floors", "caps"))
-            for at in range(0, len(left), MEMBERS_AT_ONCE):
-                cut = slice(at, at + MEMBERS_AT_ONCE)
-                members = {"id": ids[cut], "label": own[cut], "vector": vectors[cut], "floor": floor[cut], "cap": cap[cut],
-                           "length": np.linalg.norm(vectors[cut], axis=1)}
-                slot, score, row = _walk(members, candidates, right["bound"].to_numpy(), same_label, k)
-                found.append((ids[cut][slot // floor.shape[1]], slot % floor.shape[1], candidates["id"][row], score))
-        parts = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(4)]
-        return pa.table([pa.array(p, t) for p, t in zip(parts, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
+            directions, length = _directions(candidates["vector"])
+            anchors = {"id": left["vec_id"].to_numpy(), "label": own, "vector": matrix(left["vector"]),
+                       "floor": np.array(left["floors"].to_pylist(), np.int64), "cap": np.array(left["caps"].to_pylist(), np.int64)}
+            anchors["length"] = np.linalg.norm(anchors["vector"], axis=1)
+            lists, cluster, spread = (left[c].to_numpy() for c in ("list", "cluster", "spread"))
+            for at in np.unique(lists):
+                members = np.flatnonzero(lists == at)
+                bound = _bound(directions, length, dealt.value[cluster[members[:1]]], spread[members].max())[:, 0]
+                order = np.argsort(-bound, kind="stable")
+                shared = {name: values[order] for name, values in candidates.items()}
+                for start in range(0, len(members), MEMBERS_AT_ONCE):
+                    some = {name: values[members[start:start + MEMBERS_AT_ONCE]] for name, values in anchors.items()}
+                    slot, score, row = _walk(some, shared, bound[order], same_label, k)
+                    slots = some["floor"].shape[1]
+                    found.append((some["id"][slot // slots], slot % slots, shared["id"][row], score))
+        columns = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(4)]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
                         names=["anchor_id", "slot", "vec_id", "score"])
 
-    return asking.groupBy("list", "block").cogroup(offered.groupBy("list", "block")).applyInArrow(
+    return asking.groupBy("group", "block").cogroup(offered.groupBy("group", "block")).applyInArrow(
         answer, "anchor_id bigint, slot int, vec_id bigint, score bigint")
 
 
