@@ -33,6 +33,7 @@ SHARD_DOCUMENTS = 1 << 20
 KNOWN_WORDS = 1_000_000  # of up to KNOWN_LENGTH characters, kept with their ids in each Python process
 KNOWN_LENGTH = 40
 READ_BYTES = 8_000_000
+MARKS = (".", ",", ";", ":", "!", "?")
 MAGIC = b"TOKIDS1\n"
 FOOTER = struct.Struct("<QQQQB7x8s")  # documents, null ids, bytes of ends, bytes of document ids, bytes an id, magic
 
@@ -123,7 +124,12 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         nul = self._ids(["\0"])[0]
         self.nul = nul[0] if len(nul) == 1 else None
-        self.by_word = _drops_white_space(json.loads(tokenizer)) and self.nul is not None
+        spec = json.loads(tokenizer)
+        self.by_word = _drops_white_space(spec) and self.nul is not None
+        self.lower_case = '"Lowercase"' in json.dumps(spec["normalizer"])
+        # Runs of letters and runs of marks are words of their own.
+        pattern = json.dumps(spec["pre_tokenizer"], ensure_ascii=False)
+        self.marks_apart = r"|[\\p{L}]+|" in pattern and r"|[^\\s\\p{L}\\p{N}]+" in pattern
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -132,18 +138,26 @@ class Encoder:
         return [np.array(ids, self.type).tobytes() for ids in self._ids(texts)]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words; those too long to keep are returned."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
+        """Keep the ids of new words; those of words too long or odd to keep are returned.
+
+        Where capitals and marks do not change a word's ids, only its plain form is encoded.
+        """
         odd = [w for w in words if "\0" in w or len(w) > KNOWN_LENGTH]
-        plain = list(words.difference(odd))
-        joined = [" \0 ".join(plain[i:i + 50]) + " \0" for i in range(0, len(plain), 50)]
+        forms = {}
+        for word in words.difference(odd):
+            stem, mark = (word[:-1], word[-1]) if self.marks_apart and word[-1:] in MARKS and word[-2:-1].isalpha() else (word, "")
+            forms[word] = stem.lower() if self.lower_case and stem.isascii() and "<" not in stem else stem, mark
+        new = list({part for form in forms.values() for part in form}.difference(self.known))
+        joined = [" \0 ".join(new[i:i + 50]) + " \0" for i in range(0, len(new), 50)]
         flat = np.fromiter((i for ids in self._ids(joined) for i in ids), self.type)
         ends = np.flatnonzero(flat == self.nul) * self.type.itemsize
-        data, start = flat.tobytes(), 0
-        for word, end in zip(plain, ends.tolist(), strict=True):
-            self.known[word] = data[start:end]
+        data, start, found = flat.tobytes(), 0, {}
+        for part, end in zip(new, ends.tolist(), strict=True):
+            found[part] = data[start:end]
             start = end + self.type.itemsize
+        for word, (stem, mark) in forms.items():
+            ids = found[stem] if stem in found else self.known[stem]
+            self.known[word] = ids + (found[mark] if mark in found else self.known[mark]) if mark else ids
         return dict(zip(odd, self._bytes(odd), strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
