@@ -21,6 +21,7 @@ BUCKETS = 1 << 15  # per n-gram length
 LENGTHS = (2, 3)
 MAX_LANGUAGES = 1_000
 UNDETERMINED = "und"
+SCORES_AT_ONCE = 2_000_000  # n-grams times languages
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,18 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int
     return LanguageModel(tuple(languages), np.ascontiguousarray(log_prob.T, np.float32))
 
 
+def _sum_rows(log_prob: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of the n-grams' rows for each text, a bounded number of n-grams at a time."""
+    total = np.zeros((len(starts), log_prob.shape[1]))
+    step = max(1, SCORES_AT_ONCE // log_prob.shape[1])
+    for at in range(0, buckets.shape[1], step):
+        first = np.searchsorted(starts, at, side="right") - 1  # the text that holds n-gram ``at``
+        cuts = starts[first + 1:np.searchsorted(starts, at + step)] - at
+        for row in buckets[:, at:at + step]:
+            total[first:first + len(cuts) + 1] += np.add.reduceat(log_prob[row], [0, *cuts], axis=0, dtype=np.float64)
+    return total
+
+
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The likeliest language of every whole text.
 
@@ -106,7 +119,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: lis
             rows = [i for i, t in enumerate(texts) if t and languages and any(map(str.isalpha, t))]
             if rows:
                 buckets, starts = ngram_buckets([texts[i] for i in rows])
-                total = sum(np.add.reduceat(log_prob[row], starts, axis=0, dtype=np.float64) for row in buckets)
+                total = _sum_rows(log_prob, buckets, starts)
                 best = total.argmax(axis=1)
                 scores[rows] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 for i, b in zip(rows, best, strict=True):

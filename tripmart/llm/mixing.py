@@ -79,6 +79,6 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     Rows that share an id are all repeated as often as the one taken most.
     """
     plan = mix_plan(docs, text, source, doc_id, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    plan = plan.where("_copies > 0").select(F.col("doc_id").alias("_id"), "_copies")
-    return (docs.join(plan, F.col(doc_id).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"))  # names in ``docs`` cannot clash with the plan's
+    return (rows.join(plan.where("_copies > 0"), F.col("row")[doc_id].eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))

@@ -172,7 +172,8 @@ def _count_links(nodes: DataFrame, threshold: float) -> DataFrame:
         near = (rows[asks] @ rows[~asks].T >= threshold) & (ids[asks][:, None] != ids[~asks])
         return pa.table({"node": ids[asks], "links": near @ copies[~asks]})
 
-    return (pairs.groupBy("component", "block", "other").applyInArrow(count, "node bigint, links bigint")
+    # Dealt by block as well: the rows lie by component here, and one component may hold most of them.
+    return (pairs.repartition("component", "block", "other").groupBy("component", "block", "other").applyInArrow(count, "node bigint, links bigint")
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 

@@ -7,7 +7,9 @@ identifiers; those far likelier under the first count as secrets too.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import random
 import re
 import string
@@ -98,11 +100,13 @@ def random_score(value: str, ratio: np.ndarray) -> float:
 def find_spans(text: str, ratio: np.ndarray, threshold: float) -> list[Span]:
     """Base spans, and long strings outside them that mix letters and digits and look random."""
     spans = base_spans(text)
+    starts = [s for s, _, _ in spans]
+    reach = list(itertools.accumulate((e for *_, e in spans), max, initial=0))  # furthest end of the first spans
     found = []
     for m in LONG_STRING.finditer(text):
         value = m[0]
         if (any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-                and not any(s < m.end() and m.start() < e for s, _, e in spans)
+                and reach[bisect.bisect_left(starts, m.end())] <= m.start()
                 and random_score(value, ratio) > threshold):
             found.append((m.start(), 3, m.end()))
     return sorted(spans + found)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """``vec_id, embedding`` of the vectors that can be compared.
 
-    Left out are vectors that are null, empty or zero, hold null or non-finite components, or differ in
+    Left out are vectors without an id and those that are null, empty or zero, hold null or non-finite components, or differ in
     length from most others.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = (vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
-             .where(F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
+             .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
     sizes = found.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     return found.where(F.size("embedding") == (sizes[0]["size"] if sizes else 0))
 
