@@ -10,6 +10,7 @@ import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.llm import language, mixing, pieces, secrets, simhash
 from tripmart.llm.jobs import piece_model
@@ -22,9 +23,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     model = language.train(docs.where(~language.held_out()))
     if not model.languages:  # nothing is labelled: every text with a letter is in the one language there is
         model = language.LanguageModel(("any",), np.zeros((len(language.LENGTHS) * language.BUCKETS, 1), np.float32))
-    found = language.predict(docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns}), model, "doc_text")
-    kept = found.where(found["lang_pred"] != language.UNDETERMINED)
-    return kept.select(*[kept[f"doc_{c}"].alias(c) for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"), "text")  # names in ``docs`` cannot clash with the prediction's
+    found = language.predict(rows, model, keep=["row"])
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
