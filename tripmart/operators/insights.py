@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.money import to_fact_decimal
 from tripmart.functions.temporal import pickup_hour
 from tripmart.operators.routes import resolve_zone_names, zone_name_map
 from tripmart.operators.sizing import small_side
@@ -86,6 +87,45 @@ def store_forward_by_vendor(raw: DataFrame) -> DataFrame:
     )
 
 
+def zone_hour_balance(fact: DataFrame) -> DataFrame:
+    """Drop-offs against pickups per zone and wall-clock hour: where cabs pile up or run short.
+
+    Each trip counts once for its pickup and once for its drop-off, unless that side's zone is NULL. ``net`` is above 0
+    where cabs are left over. Both sides come from one pass over the fact.
+    """
+    pickup = F.struct(F.col("pu_location_id").alias("zone_id"), pickup_hour(F.col("pickup_datetime")).alias("hour"), F.lit(1).alias("pickups"))
+    dropoff = F.struct(F.col("do_location_id").alias("zone_id"), pickup_hour(F.col("dropoff_datetime")).alias("hour"), F.lit(0).alias("pickups"))
+    sides = fact.select(F.explode(F.array(pickup, dropoff)).alias("side")).select("side.*").where("zone_id is not null")
+    counts = sides.groupBy("zone_id", "hour").agg(F.sum("pickups").alias("pickups"), F.sum(1 - F.col("pickups")).alias("dropoffs"))
+    return counts.withColumn("net", F.col("dropoffs") - F.col("pickups"))
+
+
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge",
+              "Airport_fee", "cbd_congestion_fee"]
+
+
+def fare_parts_check(raw: DataFrame) -> DataFrame:
+    """Raw records whose fare parts do not add up to the amount charged, by meter vendor and payment type.
+
+    A NULL part counts as 0; amounts are compared in cents. Records with an amount that decimal(10,2) cannot hold, or without
+    a total, are ``unchecked_rows``. ``gap`` adds up total minus parts over the ``off_rows``.
+    """
+    parts = [F.when(F.col(c).isNull(), F.lit(0)).otherwise(to_fact_decimal(F.col(c))).cast("decimal(20,2)") for c in FARE_PARTS]
+    gap = to_fact_decimal(F.col("total_amount")).cast("decimal(20,2)") - sum(parts[1:], parts[0])  # NULL if any cannot be held
+    off = F.col("gap") != 0
+    return raw.select("VendorID", "payment_type", gap.cast("decimal(20,2)").alias("gap")).groupBy("VendorID", "payment_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("gap").isNull()).alias("unchecked_rows"), F.count_if(off).alias("off_rows"),
+        F.coalesce(F.sum(F.when(off, F.col("gap"))), F.lit(0)).cast("decimal(20,2)").alias("gap"))
+
+
+def unresolved_names(requests: DataFrame, zones: DataFrame) -> DataFrame:
+    """Typed zone names that no zone has, with how often each occurs in either field; NULL is one of them."""
+    typed = requests.select(F.explode(F.array("pickup_zone", "dropoff_zone")).alias("typed_name"))
+    uses = typed.groupBy("typed_name").agg(F.count(F.lit(1)).alias("uses"))
+    names = small_side(zone_name_map(zones).select("zone_name"))
+    return uses.join(names, uses["typed_name"] == names["zone_name"], "left_anti")
+
+
 # Expected-result SQL (DuckDB dialect).
 TRIP_DURATION_BY_HOUR_SQL = with_fact("""
 SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
@@ -136,3 +176,26 @@ SELECT VendorID, count(*) AS rows, count(*) FILTER (WHERE store_and_fwd_flag = '
        count(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS unknown_rows
 FROM taxi_trips GROUP BY 1
 """
+
+ZONE_HOUR_BALANCE_SQL = with_fact("""
+, sides AS (
+  SELECT pu_location_id AS zone_id, hour(pickup_datetime) AS hour, 1 AS p, 0 AS d FROM fact
+  UNION ALL SELECT do_location_id, hour(dropoff_datetime), 0, 1 FROM fact)
+SELECT zone_id, CAST(hour AS INTEGER) AS hour, sum(p) AS pickups, sum(d) AS dropoffs, sum(d) - sum(p) AS net
+FROM sides WHERE zone_id IS NOT NULL GROUP BY ALL
+""")
+
+_PARTS = " + ".join(f"CASE WHEN {c} IS NULL THEN 0 ELSE CAST(TRY_CAST({c} AS DECIMAL(10,2)) AS DECIMAL(20,2)) END" for c in FARE_PARTS)
+
+FARE_PARTS_CHECK_SQL = f"""
+WITH g AS (SELECT VendorID, payment_type, CAST(TRY_CAST(total_amount AS DECIMAL(10,2)) AS DECIMAL(20,2)) - ({_PARTS}) AS gap FROM taxi_trips)
+SELECT VendorID, payment_type, count(*) AS rows, count(*) FILTER (gap IS NULL) AS unchecked_rows, count(*) FILTER (gap <> 0) AS off_rows,
+       CAST(coalesce(sum(gap) FILTER (gap <> 0), 0) AS DECIMAL(20,2)) AS gap
+FROM g GROUP BY ALL
+"""
+
+UNRESOLVED_NAMES_SQL = """
+WITH t AS (SELECT pickup_zone AS typed_name FROM quote_requests UNION ALL SELECT dropoff_zone FROM quote_requests)
+SELECT typed_name, count(*) AS uses FROM t
+WHERE typed_name IS NULL OR typed_name NOT IN (SELECT name FROM zones WHERE name IS NOT NULL) GROUP BY typed_name
+"""

@@ -22,18 +22,18 @@ PREDICTION = "prediction"
 
 
 def training_rows(silver: DataFrame, min_total: float = 2.5, max_total: float = 200.0,
-                  min_distance: float = 0.1, max_distance: float = 200.0) -> DataFrame:
+                  min_distance: float = 0.1, max_distance: float = 200.0, keep: list[str] | None = None) -> DataFrame:
     """Feature and label rows from silver trips, incomplete rows and outliers dropped.
 
     Keeps min_total <= total <= max_total and min_distance < distance <
     max_distance, after dropping rows with NULL or NaN in any of the seven
-    columns.
+    columns. Silver columns named in ``keep`` are passed on beside them.
     """
     ts = F.col("pickup_datetime")
     rows = silver.select(
         "trip_distance", "pu_location_id", "do_location_id", "passenger_count",
         pickup_hour(ts).alias("pickup_hour"), weekday_monday0(ts).alias("pickup_day_of_week"),
-        "total_amount",
+        "total_amount", *(keep or []),
     ).dropna(subset=TRAINING_COLUMNS)
     d, t = F.col("trip_distance"), F.col("total_amount")
     return rows.where(t.between(min_total, max_total) & (d > min_distance) & (d < max_distance))

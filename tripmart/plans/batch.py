@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import approximate, deliveries, duplicates, insights, quality, reports, routes
-from tripmart.operators.cleaning import require_source_columns, source_schema_report
+from tripmart.operators.cleaning import source_schema_report
 from tripmart.operators.model import growth_curve, rmse_of, score_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
 from tripmart.operators.requests import quote_request_features, request_features
 from tripmart.operators.warehouse import DIMENSION_ORDER, trip_reasons
-from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month, resumable_load
-from tripmart.plans.stages import Context, clean_to_silver, land_raw, load_history
+from tripmart.plans import fare_models
+from tripmart.plans.fact_table import load_history, resumable_load
+from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month
+from tripmart.plans.stages import Context, metrics_in
 from tripmart.schemas import CODE_TABLES, FACT_COLUMNS, SILVER_COLUMNS
 from tripmart.sources.storage import Workspace, path_exists
-from tripmart.sources.tables import table_path
 
 # ---------------------------------------------------------------- ingestion
 
 
 def run_land_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the delivered trip file into the raw layer, replacing any previous copy."""
-    ctx = Context.of(spark, source_dir)
-    out = land_raw(spark, table_path(source_dir, "taxi_trips"), ctx.ws.raw)
-    ctx.mark_done("raw")
-    return out
+    return spark.read.parquet(Context.of(spark, source_dir).build_raw())
 
 
 def run_raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,12 +41,7 @@ def run_raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_clean_trips_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the raw layer, clean it and replace the silver layer; returns silver."""
-    ctx = Context.of(spark, source_dir)
-    ctx.raw()
-    require_source_columns(spark.read.parquet(ctx.ws.raw).schema)
-    out = clean_to_silver(spark, ctx.ws.raw, ctx.ws.silver)
-    ctx.mark_done("silver")
-    return out
+    return spark.read.parquet(Context.of(spark, source_dir).build_silver())
 
 
 # ---------------------------------------------------------------- warehouse
@@ -291,8 +284,7 @@ def run_resolve_zone_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _with_history(ctx: Context) -> DataFrame:
-    stats = reports.route_distance_stats(ctx.fact())
-    return routes.attach_route_history(_resolved_requests(ctx), stats)
+    return routes.attach_route_history(_resolved_requests(ctx), ctx.route_stats())
 
 
 def run_route_history_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,8 +361,7 @@ def read_model_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
 def run_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored model's RMSE for display."""
     ctx = Context.of(spark, source_dir)
-    ctx.trained()
-    return read_model_metrics(spark, ctx.ws.metrics)
+    return read_model_metrics(spark, metrics_in(ctx.model_folder()))
 
 
 def run_model_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,7 +436,7 @@ def run_reload_month_replace(spark: SparkSession, source_dir: str, month: str =
 def run_restart_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact in durable units; a rerun after a stop resumes with the units left."""
     ctx = Context.of(spark, source_dir)
-    return resumable_load(spark, ctx.silver(), ctx.codes(), ctx.ws.warehouse("fact_resumable"))
+    return resumable_load(spark, ctx.silver_path(), ctx.codes(), ctx.ws.warehouse("fact_resumable"), ctx.ws.warehouse("fact_resumable_rejected"))
 
 
 # ---------------------------------------------------------------- further views
@@ -483,6 +474,35 @@ def run_store_forward_by_vendor(spark: SparkSession, source_dir: str) -> DataFra
     return insights.store_forward_by_vendor(Context.of(spark, source_dir).raw())
 
 
+def run_zone_hour_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop-offs against pickups per zone and hour of day."""
+    return insights.zone_hour_balance(Context.of(spark, source_dir).fact())
+
+
+def run_fare_parts_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records whose fare parts do not add up to the total, by vendor and payment type."""
+    return insights.fare_parts_check(Context.of(spark, source_dir).raw())
+
+
+def run_unresolved_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed zone names that fail to resolve, with how often each is used."""
+    ctx = Context.of(spark, source_dir)
+    return insights.unresolved_names(ctx.table("quote_requests"), ctx.table("zones"))
+
+
+def run_backtest_fare_model(spark: SparkSession, source_dir: str,
+                            cutoffs: tuple[str, ...] = ("2025-11-08", "2025-11-15", "2025-11-22")) -> DataFrame:
+    """Errors of models on the week after each cutoff date, fitted on the trips before it."""
+    return fare_models.backtest(Context.of(spark, source_dir).silver(), cutoffs)
+
+
+def run_route_fare_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price of every driven route for each weekday and hour; written as a table for look-up."""
+    ctx = Context.of(spark, source_dir)
+    fares = fare_models.route_fares(_stored_model(ctx), ctx.route_stats())
+    return spark.read.parquet(ctx.layer("route_fares").build(fares.repartition("pu_location_id").write.parquet))
+
+
 def run_fact_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per committed load of the fact, with its rows and trip id range."""
     ctx = Context.of(spark, source_dir)

@@ -10,28 +10,23 @@ from __future__ import annotations
 import functools
 import json
 import threading
-import time
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips, require_source_columns
 from tripmart.operators.model import fit_fare_model, load_fare_model, rmse_of, split_rows, training_rows, with_estimate
 from tripmart.operators.sizing import spread
-from tripmart.operators.warehouse import (
-    DIMENSION_ORDER,
-    ConstraintViolation,
-    LoadCounts,
-    check_dimensions,
-    to_fact_rows,
-    trip_reasons,
-)
-from tripmart.schemas import CODE_TABLES, FACT_SCHEMA, FEATURE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS
-from tripmart.sources.storage import Workspace, list_dirs, list_files, path_exists, read_text, remove_own_path, write_text
+from tripmart.operators.reports import route_distance_stats
+from tripmart.operators.warehouse import DIMENSION_ORDER, ConstraintViolation, LoadCounts, check_dimensions
+from tripmart.plans.fact_table import load_fact, read_fact, read_quarantine
+from tripmart.schemas import CODE_TABLES, FEATURE_COLUMNS
+from tripmart.sources.storage import Workspace, path_exists, remove_own_path, write_text
 from tripmart.sources.tables import read_table, table_path
+from tripmart.sources.versions import PublishedFolder, VersionLog
 
 CODE_SOURCES = ["boroughs", "zones", "vendor_codes", "payment_codes", "rate_codes"]
 
@@ -89,128 +84,6 @@ def write_dimensions(codes: dict[str, DataFrame], warehouse_dir: str, on_violati
     return accepted
 
 
-def committed_loads(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of the loads of an appended table whose writing job committed.
-
-    Each load writes its own ``load=<time>-<id>`` folder, and Spark's job
-    commit writes the folder's ``_SUCCESS`` file last, so a load that died
-    half way is never read and a rerun cannot double it.
-    """
-    return [f"{table_path}/{n}" for n in list_dirs(spark, table_path)
-            if n.startswith("load=") and path_exists(spark, f"{table_path}/{n}/_SUCCESS")]
-
-
-def read_loads(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Every committed load of an appended table, as one DataFrame with ``schema``'s columns."""
-    folders = committed_loads(spark, table_path)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*folders).select(*schema.fieldNames())
-
-
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The fact table: every committed load."""
-    return read_loads(spark, fact_path, FACT_SCHEMA)
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The quarantine table: every committed load."""
-    return read_loads(spark, quarantine_path, QUARANTINE_SCHEMA)
-
-
-def load_history(spark: SparkSession, fact_path: str) -> DataFrame:
-    """One row per committed fact load: its folder name, rows and lowest and highest trip id.
-
-    One aggregation over the loads, grouped by the folder each row's file
-    sits in (Spark's ``_metadata.file_path``).
-    """
-    folders = committed_loads(spark, fact_path)
-    if not folders:
-        return spark.createDataFrame([], "load string, rows bigint, first_trip_id bigint, last_trip_id bigint")
-    rows = spark.read.parquet(*folders).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/(load=[^/]+)/", 1).alias("load"), "trip_id"
-    )
-    return rows.groupBy("load").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("trip_id").alias("first_trip_id"), F.max("trip_id").alias("last_trip_id")
-    )
-
-
-def new_load_folder(table_path: str) -> str:
-    """A fresh folder for one load of an appended table; names sort by load time."""
-    return f"{table_path}/load={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _id_marks(spark: SparkSession, fact_path: str) -> str:
-    return f"{fact_path}__ids"
-
-
-def next_trip_id(spark: SparkSession, fact_path: str) -> int:
-    """One above the largest trip id handed out for the fact table (0 for a new table).
-
-    Reservations are files named by the next free id, so the largest name
-    wins; only a table that has never been reserved is scanned, once.
-    """
-    marks = list_files(spark, _id_marks(spark, fact_path))
-    if marks:
-        return max(int(m) for m in marks if m.isdigit())
-    if not committed_loads(spark, fact_path):
-        return 0
-    top = read_fact(spark, fact_path).agg(F.max("trip_id")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
-def reserve_trip_ids(spark: SparkSession, fact_path: str, rows: DataFrame) -> int:
-    """Reserve ids for appending ``rows`` and return the first one.
-
-    ``monotonically_increasing_id()`` puts the partition index above bit 33,
-    so ``rows`` needs fewer than ``partitions << 33`` ids. A new mark naming
-    the end of that range is created (never overwritten) before anything is
-    appended, so a load that dies half way leaves a gap, never an id used
-    twice.
-    """
-    first = next_trip_id(spark, fact_path)
-    end = first + (max(1, rows.rdd.getNumPartitions()) << 33)
-    write_text(spark, f"{_id_marks(spark, fact_path)}/{end:020d}", "")
-    return first
-
-
-def load_fact(spark: SparkSession, silver: DataFrame, codes: dict[str, DataFrame], fact_path: str,
-              quarantine_path: str | None = None, on_violation: str = "fail", load: str | None = None) -> LoadCounts:
-    """Validate silver trips, then append the accepted rows to the fact table.
-
-    By default a first, aggregate-only pass counts rows that break a fact
-    constraint, and a single one fails the load before anything is written.
-    With ``on_violation='quarantine'`` rejected rows are appended, with their
-    reasons, to ``quarantine_path``. Accepted rows are appended to the fact
-    with trip ids from a range reserved above every id handed out before.
-    Each output is written straight from silver in one pass, as a new load
-    folder that readers see only once its job has committed; row counts come
-    from metrics observed during the writes, not from extra scans. A load
-    given a name (``load``) replaces its earlier attempt instead of adding to it.
-    """
-    if on_violation == "quarantine" and quarantine_path is None:
-        raise ValueError("quarantine mode needs a quarantine path, or rejected trips would be lost")
-    checked = trip_reasons(silver, codes)
-    bad = F.size("reasons") > 0
-    if on_violation != "quarantine":
-        n_bad = checked.agg(F.count_if(bad)).first()[0]
-        if n_bad:
-            raise ConstraintViolation(f"{n_bad} silver trips break fact constraints; nothing written")
-    accepted = checked.where(~bad).select(*SILVER_COLUMNS)
-    first_id = reserve_trip_ids(spark, fact_path, accepted)
-    seen_ok = Observation("accepted_trips")
-    to_fact_rows(accepted.observe(seen_ok, F.count(F.lit(1)).alias("rows")), first_id).write.mode("overwrite").parquet(
-        f"{fact_path}/load={load}" if load else new_load_folder(fact_path))
-    n_rejected = 0
-    if quarantine_path is not None:
-        seen_bad = Observation("rejected_trips")
-        checked.where(bad).select(*SILVER_COLUMNS, "reasons").observe(
-            seen_bad, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-                f"{quarantine_path}/load={load}" if load else new_load_folder(quarantine_path))
-        n_rejected = seen_bad.get["rows"]
-    return LoadCounts(seen_ok.get["rows"], n_rejected)
-
-
 def clean_and_load(spark: SparkSession, raw_path: str, silver_path: str, codes: dict[str, DataFrame],
                    fact_path: str, quarantine_path: str | None = None, on_violation: str = "fail") -> LoadCounts:
     """Clean the raw layer once into silver, then load the fact from silver as written.
@@ -229,6 +102,16 @@ class TrainResult:
     rmse: float
 
 
+def model_in(folder: str) -> str:
+    """Where a folder that holds a fare model and its metrics has the model."""
+    return f"{folder}/model"
+
+
+def metrics_in(folder: str) -> str:
+    """Where a folder that holds a fare model and its metrics has the metrics."""
+    return f"{folder}/metrics"
+
+
 def train_and_save(spark: SparkSession, split: DataFrame, model_path: str, metrics_path: str,
                    **params) -> TrainResult:
     """Fit on rows with ``is_test`` false, measure RMSE on the rest, save model and metrics.
@@ -298,20 +181,40 @@ class Context:
         """Record that layer ``name`` of this workspace is complete."""
         write_text(self.spark, self.ws.path("_done", name), json.dumps(payload or {}))
 
+    def layer(self, name: str) -> PublishedFolder:
+        """A dataset of this workspace that is rebuilt as a whole."""
+        return PublishedFolder(self.spark, self.ws.path("layers", name))
+
+    def build_raw(self) -> str:
+        """Land the delivered trip file as a new raw layer."""
+        return self.layer("raw").build(lambda path: land_raw(self.spark, table_path(self.source_dir, "taxi_trips"), path))
+
+    def build_silver(self) -> str:
+        """Clean the raw layer into a new silver layer."""
+        raw = self.raw_path()
+        return self.layer("silver").build(lambda path: clean_to_silver(self.spark, raw, path))
+
     @_one_builder
-    def raw(self) -> DataFrame:
-        if not self._done("raw"):
-            land_raw(self.spark, table_path(self.source_dir, "taxi_trips"), self.ws.raw)
-            self.mark_done("raw")
-        return self.spark.read.parquet(self.ws.raw)
+    def raw_path(self) -> str:
+        return self.layer("raw").current() or self.build_raw()
 
     @_one_builder
+    def silver_path(self) -> str:
+        return self.layer("silver").current() or self.build_silver()
+
+    def raw(self) -> DataFrame:
+        return self.spark.read.parquet(self.raw_path())
+
     def silver(self) -> DataFrame:
-        if not self._done("silver"):
-            self.raw()
-            clean_to_silver(self.spark, self.ws.raw, self.ws.silver)
-            self.mark_done("silver")
-        return self.spark.read.parquet(self.ws.silver)
+        return self.spark.read.parquet(self.silver_path())
+
+    @_one_builder
+    def route_stats(self) -> DataFrame:
+        """Distance statistics of every route in the fact, aggregated once for each state of the fact."""
+        fact = self.fact()
+        version, _ = VersionLog(self.spark, f"{self.fact_path}/_log").latest()
+        stats = self.layer(f"route_stats_{version}")
+        return self.spark.read.parquet(stats.current() or stats.build(lambda path: route_distance_stats(fact).write.parquet(path)))
 
     @_one_builder
     def dimensions(self) -> DataFrame:
@@ -330,43 +233,44 @@ class Context:
 
     @_one_builder
     def fact(self) -> DataFrame:
-        if not self._done("fact"):
-            counts = load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
-                               on_violation="quarantine", load="delivered")
-            self.mark_done("fact", {"accepted": counts.accepted, "rejected": counts.rejected})
+        if not VersionLog(self.spark, f"{self.fact_path}/_log").latest()[1].get("loads"):
+            load_fact(self.spark, self.silver(), self.codes(), self.fact_path, self.quarantine_path,
+                      on_violation="quarantine", covers=["delivered"])
         return read_fact(self.spark, self.fact_path)
 
     def quarantine(self) -> DataFrame:
         self.fact()
-        return read_quarantine(self.spark, self.quarantine_path)
+        return read_quarantine(self.spark, self.fact_path)
 
     def training_split(self) -> DataFrame:
         return split_rows(training_rows(self.silver()))
 
+    @_one_builder
+    def model_folder(self) -> str:
+        """Folder of the stored fare model and its metrics, trained and saved on first use."""
+        models = self.layer("fare_model")
+        folder = models.current()
+        if folder is None:
+            folder = models.new()
+            self._model = train_and_save(self.spark, self.training_split(), model_in(folder), metrics_in(folder)).model
+            models.publish(folder)
+        return folder
+
     @_one_builder
     def trained(self) -> PipelineModel:
-        """The fare model of this workspace, trained and saved on first use."""
-        if self._model is None:
-            if self._done("model"):
-                self._model = PipelineModel.load(self.ws.model)
-            else:
-                result = train_and_save(self.spark, self.training_split(), self.ws.model, self.ws.metrics)
-                self._model = result.model
-                self.mark_done("model", {"rmse": result.rmse, "train_rows": result.train_rows,
-                                     "test_rows": result.test_rows})
+        """The fare model of this workspace."""
+        folder = self.model_folder()
+        self._model = self._model or load_fare_model(self.spark, model_in(folder))
         return self._model
 
     @_one_builder
     def stored_model(self) -> PipelineModel:
         """The fare model as saved in this workspace, loaded once and reused."""
-        if self._stored is None:
-            self.trained()
-            self._stored = load_fare_model(self.spark, self.ws.model)
+        self._stored = self._stored or load_fare_model(self.spark, model_in(self.model_folder()))
         return self._stored
 
     def train_summary(self) -> dict:
-        self.trained()
-        return json.loads(read_text(self.spark, self.ws.path("_done", "model")) or "{}")
+        return json.loads(self.spark.read.text(metrics_in(self.model_folder())).first()[0])
 
 
 _CONTEXTS: dict[tuple, Context] = {}

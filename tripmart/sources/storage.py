@@ -126,13 +126,7 @@ class Workspace:
         """
         files = delivered_files(spark, source_dir)
         tag = hashlib.sha1("\n".join([source_dir.rstrip("/"), *files]).encode()).hexdigest()[:16]
-        return cls(f"{shared_root(spark)}/tripmart/delivered/{tag}")
-
-    @classmethod
-    def for_stream(cls, spark: SparkSession, source_dir: str) -> "Workspace":
-        """Workspace of the streams that follow ``source_dir``, whatever is delivered there."""
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-        return cls(f"{shared_root(spark)}/tripmart/streams/{tag}")
+        return cls(f"{shared_root(spark)}/tripmart/deliveries/{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
