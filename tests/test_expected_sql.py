@@ -48,6 +48,9 @@ CASES = {
     "quote_demand_by_zone": (batch.run_quote_demand_by_zone, insights.QUOTE_DEMAND_BY_ZONE_SQL),
     "route_speed_stats": (batch.run_route_speed_stats, insights.ROUTE_SPEED_STATS_SQL),
     "passenger_count_mix": (batch.run_passenger_count_mix, insights.PASSENGER_COUNT_MIX_SQL),
+    "zone_hour_balance": (batch.run_zone_hour_balance, insights.ZONE_HOUR_BALANCE_SQL),
+    "fare_parts_check": (batch.run_fare_parts_check, insights.FARE_PARTS_CHECK_SQL),
+    "quote_request_names_report": (batch.run_unresolved_names, insights.UNRESOLVED_NAMES_SQL),
     "store_forward_by_vendor": (batch.run_store_forward_by_vendor, insights.STORE_FORWARD_BY_VENDOR_SQL),
 }
 

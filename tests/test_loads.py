@@ -9,15 +9,8 @@ from tests.conftest import data_dir
 from tests.rows import code_tables, raw_trips
 from tripmart.operators.cleaning import MissingColumnsError, clean_trips
 from tripmart.operators.warehouse import ConstraintViolation
-from tripmart.plans.stages import (
-    CODE_SOURCES,
-    clean_to_silver,
-    land_raw,
-    load_fact,
-    read_fact,
-    read_quarantine,
-    write_dimensions,
-)
+from tripmart.plans.fact_table import load_fact, load_history, read_fact, read_quarantine
+from tripmart.plans.stages import CODE_SOURCES, clean_to_silver, land_raw, write_dimensions
 from tripmart.sources.tables import read_table, table_path
 
 
@@ -39,7 +32,7 @@ def test_quarantine_load_splits_rows_and_keeps_ids_increasing(spark, scratch):
     ids = [r.trip_id for r in read_fact(spark, fact).collect()]
     assert len(ids) == 4 and len(set(ids)) == 4
     assert sorted(ids)[2] > top
-    assert read_quarantine(spark, quarantine).count() == 4
+    assert read_quarantine(spark, fact).count() == 4
 
 
 def test_fact_and_quarantine_cover_silver(spark, scratch):
@@ -50,7 +43,7 @@ def test_fact_and_quarantine_cover_silver(spark, scratch):
     counts = load_fact(spark, silver, codes, fact, quarantine, on_violation="quarantine")
     assert counts.accepted + counts.rejected == silver.count()
     assert read_fact(spark, fact).count() == counts.accepted
-    reasons = read_quarantine(spark, quarantine).where(F.size("reasons") == 0).count()
+    reasons = read_quarantine(spark, fact).where(F.size("reasons") == 0).count()
     assert reasons == 0
 
 
@@ -90,16 +83,12 @@ def test_uncommitted_load_is_never_read(spark, scratch):
     silver = clean_trips(raw_trips(spark, {}, {}))
     fact = os.path.join(scratch, "fact")
     load_fact(spark, silver, code_tables(spark), fact)
-    # A load folder without its commit marker, as a job that died before committing leaves it.
-    partial = os.path.join(fact, "load=99999999999999999999-partial")
-    silver.limit(1).write.parquet(partial)
-    os.remove(os.path.join(partial, "_SUCCESS"))
+    # A load folder that no commit names, as a job that died before committing leaves it.
+    read_fact(spark, fact).write.parquet(os.path.join(fact, "load=99999999999999999999-partial"))
     assert read_fact(spark, fact).count() == 2
 
 
 def test_load_history_lists_each_committed_load(spark, scratch):
-    from tripmart.plans.stages import load_history
-
     fact = os.path.join(scratch, "fact")
     load_fact(spark, clean_trips(raw_trips(spark, {}, {})), code_tables(spark), fact)
     load_fact(spark, clean_trips(raw_trips(spark, {}, {}, {})), code_tables(spark), fact)

@@ -9,8 +9,9 @@ from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
 from tests.rows import code_tables, raw_trips
 from tripmart.operators.cleaning import clean_trips
-from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month, resumable_load
-from tripmart.plans.stages import CODE_SOURCES, load_fact, read_fact
+from tripmart.plans.fact_table import load_fact, read_fact, read_quarantine, resumable_load
+from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month
+from tripmart.plans.stages import CODE_SOURCES
 from tripmart.sources.storage import Workspace
 from tripmart.sources.tables import read_table
 
@@ -31,6 +32,7 @@ def test_reloading_a_month_replaces_it(spark, scratch):
     assert sorted((r.source_month, str(r.total_amount)) for r in final.collect()) == [
         ("2025-10", "12.50"), ("2025-10", "30.00"), ("2025-11", "99.00")]
     assert MonthlyFact(spark, root).months() == ["2025-10", "2025-11"]
+    assert read_quarantine(spark, root).count() == 0  # the load that had a rejected trip was replaced
     history = MonthlyFact(spark, root).history().collect()
     assert sorted((r.source_month, r.rows, r.current) for r in history) == [
         ("2025-10", 2, True), ("2025-11", 1, True), ("2025-11", 2, False), ("2025-11", 2, False)]
@@ -40,19 +42,23 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, scratch):
     source = data_dir("sf0.01")
     codes = {n: read_table(spark, source, n) for n in CODE_SOURCES}
     silver = clean_trips(read_table(spark, source, "taxi_trips"))
-    root = os.path.join(scratch, "fact")
+    root, rejected, files = (os.path.join(scratch, n) for n in ("fact", "rejected", "silver"))
+    silver.repartition(12).write.parquet(files)
     with pytest.raises(InterruptedError):
-        resumable_load(spark, silver, codes, root, units=6, stop_after=2)
+        resumable_load(spark, files, codes, root, rejected, units=6, stop_after=2)
     with pytest.raises(InterruptedError):
-        resumable_load(spark, silver, codes, root, units=6, stop_after=1)
-    resumed = resumable_load(spark, silver, codes, root, units=6)
-    again = resumable_load(spark, silver, codes, root, units=6)
+        resumable_load(spark, files, codes, root, rejected, units=5, stop_after=1)
+    resumed = resumable_load(spark, files, codes, root, rejected, units=6)
+    again = resumable_load(spark, files, codes, root, rejected, units=6)
     whole = os.path.join(scratch, "whole")
     load_fact(spark, silver, codes, whole, os.path.join(scratch, "q"), on_violation="quarantine")
     expected = rows_of_spark(read_fact(spark, whole).drop("trip_id"))
     assert rows_of_spark(resumed.drop("trip_id")) == expected
     assert rows_of_spark(again.drop("trip_id")) == expected
     assert resumed.select("trip_id").distinct().count() == resumed.count()
+    assert rows_of_spark(read_quarantine(spark, root)) == rows_of_spark(read_quarantine(spark, whole))
+    clean_trips(raw_trips(spark, {})).coalesce(1).write.mode("append").parquet(files)  # a later delivery
+    assert resumable_load(spark, files, codes, root, rejected).count() == again.count() + 1
 
 
 def test_full_refresh_is_repeatable(spark, scratch):
