@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
-from tripmart.operators import cleaning, deliveries, duplicates, insights, model, quality, reports, requests, routes, warehouse
+from tripmart.operators import cleaning, deliveries, demand, drift, duplicates, insights, model, quality, reports, requests, routes, warehouse
 from tripmart.plans import batch
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "zone_hour_balance": (batch.run_zone_hour_balance, insights.ZONE_HOUR_BALANCE_SQL),
     "fare_parts_check": (batch.run_fare_parts_check, insights.FARE_PARTS_CHECK_SQL),
     "quote_request_names_report": (batch.run_unresolved_names, insights.UNRESOLVED_NAMES_SQL),
+    "cabs_in_use": (batch.run_cabs_in_use, demand.CABS_IN_USE_SQL),
+    "fare_query_drift": (batch.run_fare_query_drift, drift.FARE_QUERY_DRIFT_SQL),
     "store_forward_by_vendor": (batch.run_store_forward_by_vendor, insights.STORE_FORWARD_BY_VENDOR_SQL),
 }
 

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import approximate, deliveries, duplicates, insights, quality, reports, routes
+from tripmart.operators import approximate, deliveries, demand, drift, duplicates, insights, name_suggestions, quality, reports, route_gaps, routes
 from tripmart.operators.cleaning import source_schema_report
 from tripmart.operators.model import growth_curve, rmse_of, score_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares, quote_trips, scorable_estimates
@@ -490,6 +490,33 @@ def run_unresolved_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.unresolved_names(ctx.table("quote_requests"), ctx.table("zones"))
 
 
+def run_suggest_zone_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone probably meant by each typed name that fails to resolve."""
+    zones = Context.of(spark, source_dir).table("zones")
+    return name_suggestions.suggest_zone_names(run_unresolved_names(spark, source_dir), routes.zone_name_map(zones))
+
+
+def run_cabs_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most and average number of cabs in use at the same time, by hour."""
+    return demand.cabs_in_use(Context.of(spark, source_dir).fact())
+
+
+def run_forecast_zone_demand(spark: SparkSession, source_dir: str, start: str = "2025-11-24 00:00:00") -> DataFrame:
+    """Expected pickups of each zone for every hour of the week from ``start``, beside the actual ones."""
+    return demand.forecast_zone_demand(Context.of(spark, source_dir).fact(), start)
+
+
+def run_route_gap_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distances of routes never driven, along chains of driven ones."""
+    return route_gaps.route_gap_distances(Context.of(spark, source_dir).route_stats())
+
+
+def run_fare_query_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far fare queries differ from the trips that the fare model learned from."""
+    ctx = Context.of(spark, source_dir)
+    return drift.fare_query_drift(training_rows(ctx.silver()), ctx.table("fare_queries"))
+
+
 def run_backtest_fare_model(spark: SparkSession, source_dir: str,
                             cutoffs: tuple[str, ...] = ("2025-11-08", "2025-11-15", "2025-11-22")) -> DataFrame:
     """Errors of models on the week after each cutoff date, fitted on the trips before it."""

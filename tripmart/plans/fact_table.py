@@ -37,6 +37,11 @@ def committed_loads(spark: SparkSession, fact_path: str) -> list[dict]:
     return _log(spark, fact_path).latest()[1].get("loads", [])
 
 
+def original_folders(load: dict) -> list[str]:
+    """The folders a load was first written to: its own, or those that a compaction joined in it."""
+    return load.get("parts", [load["folder"]])
+
+
 def replaced_loads(spark: SparkSession, fact_path: str) -> list[dict]:
     """Loads of months that a later load replaced."""
     return _log(spark, fact_path).latest()[1].get("replaced", [])
@@ -206,7 +211,8 @@ def compact_fact(spark: SparkSession, fact_path: str, file_bytes: int = 256 << 2
     # The ids let one busy route spread over several files.
     rows.repartitionByRange(files, *ROUTE, "trip_id").sortWithinPartitions(*ROUTE, "trip_id").write.parquet(folder)
     new = {"folder": folder, "month": None, "rows": sum(load["rows"] for load in old),
-           **{k: [x for load in old for x in load[k]] for k in ("rejected", "covers")}, "rejected_rows": sum(load["rejected_rows"] for load in old)}
+           **{k: [x for load in old for x in load[k]] for k in ("rejected", "covers")}, "rejected_rows": sum(load["rejected_rows"] for load in old),
+           "parts": [x for load in old for x in original_folders(load)]}
     written = spark.read.parquet(folder).count()
     if written != new["rows"]:
         raise RuntimeError(f"compaction wrote {written} of {new['rows']} rows; the table is unchanged")
