@@ -22,7 +22,8 @@ from tripmart.llm.batches import add_columns
 from tripmart.llm.components import connected_components
 
 VARIANTS_PER_SLICE = 4_000_000
-MAX_SLICE_BITS = 16
+MAX_PARTITION_BITS = 16  # with more slices than that, a partition holds several, and a task takes them one at a time
+SENT_AT_ONCE = 2_000_000
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -122,19 +123,20 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
     variants = distinct.count() * sum(math.comb(64, k) for k in range(radius + 1))
-    slice_bits = min(MAX_SLICE_BITS, max(3, math.ceil(math.log2(max(1, variants / VARIANTS_PER_SLICE)))))
+    slice_bits = max(3, math.ceil(math.log2(max(1, variants / VARIANTS_PER_SLICE))))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = VariantSlices(radius, slice_bits)
+        size = max(1, SENT_AT_ONCE // len(slices.moves))
         for batch in batches:
-            for at in range(0, batch.num_rows, 65_536):
-                values = batch.column(0).slice(at, 65_536).to_numpy(zero_copy_only=False)
-                own = slices.of(values.view(np.uint64))
-                for part in range(1 << slice_bits):
-                    sent = values[np.isin(own ^ part, slices.moves)]
-                    if len(sent):
-                        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sent.tobytes()], pa.binary())],
-                                                         names=["part", "sent"])
+            for at in range(0, batch.num_rows, size):
+                values = batch.column(0).slice(at, size).to_numpy(zero_copy_only=False)
+                parts = (slices.of(values.view(np.uint64))[:, None] ^ slices.moves).ravel()
+                order = np.argsort(parts, kind="stable")
+                named, first = np.unique(parts[order], return_index=True)
+                sent = np.split(np.repeat(values, len(slices.moves))[order], first[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(named, pa.int32()), pa.array([v.tobytes() for v in sent], pa.binary())],
+                                                 names=["part", "sent"])
 
     def meet(table: pa.Table) -> pa.Table:
         slices = VariantSlices(radius, slice_bits)
@@ -144,7 +146,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         return pa.table({"a": a[close].view(np.int64), "b": b[close].view(np.int64)})
 
     return (distinct.select("simhash").mapInArrow(send, "part int, sent binary")
-            .repartition(1 << slice_bits, "part").groupBy("part").applyInArrow(meet, "a bigint, b bigint"))
+            .repartition(1 << min(slice_bits, MAX_PARTITION_BITS), "part").groupBy("part").applyInArrow(meet, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 4, max_bits: int = 4) -> DataFrame:
