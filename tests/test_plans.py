@@ -52,3 +52,17 @@ def test_spread_only_repartitions_narrow_inputs(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == slots
+
+
+def test_lookups_are_broadcast_only_within_both_limits(spark):
+    from tripmart.operators.sizing import key_set, small_side
+
+    trips = spark.range(50)
+    names = spark.createDataFrame([(i, "x" * 1_000) for i in range(20)], "id bigint, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limits, sent in [({}, True), ({"max_rows": 19}, False), ({"max_bytes": 19_000}, False), ({"max_bytes": 21_000}, True)]:
+            assert ("BroadcastHashJoin" in plan(trips.join(small_side(names, **limits), "id"))) == sent
+        assert "BroadcastHashJoin" in plan(trips.join(key_set(names, "id", max_bytes=1_000), "id"))  # only the key counts
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -152,16 +152,15 @@ def fare_quantiles_by_borough(fact: DataFrame, zones: DataFrame, boroughs: DataF
                               percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of total_amount per pickup borough.
 
-    Trips get their borough by a broadcast lookup and are reduced to counts
-    per distinct (borough, amount in cents) with map-side partial
-    aggregation; :func:`exact_percentiles` then narrows in on each rank in a
-    few bounded passes, so a borough holding a third of all trips is no
-    heavier for one task than any other.
+    Trips are reduced to counts per distinct (zone, amount in cents) with
+    map-side partial aggregation, and only those counts get their borough.
+    :func:`exact_percentiles` then narrows in on each rank in a few bounded
+    passes, so a borough holding a third of all trips is no heavier for one
+    task than any other.
     """
-    matched = _by_pickup_borough(fact.where(F.col("total_amount").isNotNull()), zones, boroughs)
-    per_value = matched.groupBy("borough", cents(F.col("total_amount")).alias("c")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_zone = fact.where(F.col("total_amount").isNotNull()).groupBy(
+        "pu_location_id", cents(F.col("total_amount")).alias("c")).agg(F.count(F.lit(1)).alias("n"))
+    per_value = _by_pickup_borough(per_zone, zones, boroughs).groupBy("borough", "c").agg(F.sum("n").alias("n"))
     result = exact_percentiles(per_value, "borough", "c", percents)
     return result.select(
         "borough", "trips",

@@ -5,33 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) sent whole to every executor. Code tables hold
-# a few hundred rows; anything bigger falls back to a shuffled join.
+# Largest lookup table sent whole to every executor, in rows and in bytes of
+# its values written as text. Code tables hold a few hundred rows; anything
+# bigger falls back to a shuffled join.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+def _fits(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether ``df`` is within both limits; only the sizes of its rows are gathered."""
+    sizes = df.select(F.octet_length(F.struct("*").cast("string")).alias("size")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count(F.lit(1)), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
-    The count is a cheap action on a lookup table. A larger table is returned
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Measuring is a cheap action on a lookup table. A larger table is returned
     unmarked, so the join falls back to a shuffled sort-merge join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if _fits(df, max_rows, max_bytes) else df
 
 
 def key_set(df: DataFrame, key: str, alias: str | None = None,
-            max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+            max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Distinct non-null values of ``key``, ready for a lookup join.
 
     Deduplicating keeps a repeated code-table key from multiplying rows. The
-    size check counts the table's own rows, an upper bound on its distinct
-    keys, with a plain scan and no shuffle.
+    size check measures the table's own keys, an upper bound on the distinct
+    ones, with a plain scan and no shuffle.
     """
     name = alias or key
     keys = df.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(keys) if fits else keys
+    return F.broadcast(keys) if _fits(df.select(key), max_rows, max_bytes) else keys
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
