@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from tripmart.llm import language, licenses, mixing, near_vectors, neighbours, secrets, simhash
+from tripmart.llm import hot_keys, language, licenses, mixing, near_vectors, neighbours, secrets, simhash
 
 DRAW = random.Random(9)
 WORDS = ["".join(DRAW.choices("abcdefghij", k=DRAW.randint(2, 9))) for _ in range(300)]
@@ -83,6 +83,23 @@ def test_fingerprints_follow_the_majority_of_shingles(spark):
         assert found[i] == f"{bits:016x}"
 
 
+def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
+    rows = spark.range(3_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS k")
+    facts = rows.groupBy("k").count().where("k % 5 = 0").selectExpr("k", "count AS n", "k + 1 AS more").checkpoint()
+    joined = hot_keys.join_by_key(rows, facts, "k", "n", ["id"])
+    assert joined.columns == ["k", "id", "more"]
+    assert sorted(map(tuple, joined.collect())) == sorted((k, i, k + 1) for i in range(3_000) for k in [i if i % 3 else 0] if k % 5 == 0)
+    assert hot_keys.join_by_key(rows, facts.where("false"), "k", "n", ["id"]).count() == 0
+
+
+def test_index_is_cut_more_finely_where_neighbours_are_close():
+    draw = np.random.default_rng(3)
+    even = draw.standard_normal((4_000, 32))
+    grouped = even[:200].repeat(20, axis=0) + 0.05 * draw.standard_normal((4_000, 32))
+    functions = [neighbours.finest(rows, radius, 2, 0.8).projections.shape[1] for rows, radius in ((even, 5.0), (grouped, 0.5))]
+    assert functions[0] < functions[1]
+
+
 def test_vectors_without_an_id_take_no_part(spark):
     rows = [(i, [1.0, i / 50]) for i in range(40)] + [(None, [1.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")

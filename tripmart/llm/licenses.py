@@ -139,7 +139,7 @@ def train(docs: DataFrame, text: str = "text", max_docs: int = 2_000, buckets: i
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     notices = templates(spark).select(F.col("notice").alias("content"), "family")
     # A notice may stand beside other words.
-    beside = ordinary.where("learn").select(F.substring("content", 1, 60).alias("other")).limit(3)
+    beside = ordinary.where("learn").select(F.substring("content", 1, 60).alias("other")).orderBy(F.xxhash64("other"), "other").limit(3)
     mixed = notices.crossJoin(F.broadcast(beside)).select(F.concat_ws(" ", "other", "content").alias("content"), "family")
     examples = (notices.unionByName(mixed).withColumn("weight", F.lit(1.0))
                 .unionByName(ordinary.where("learn").select("content", F.lit(UNKNOWN).alias("family"), F.lit(1.0).alias("weight"))))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.batches import text_slices
+from tripmart.llm.hot_keys import join_by_key
 from tripmart.sources.storage import shared_root
 
 SUFFIXES_PER_RUN = 50_000
@@ -202,8 +203,8 @@ def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                                                  names=["key", "position", "hash"])
 
     found = texts.mapInArrow(anchors, "key bigint, position int, hash int")
-    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return found.join(again, "hash", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions"))
+    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    return join_by_key(found, again, "hash", "n", ["key", "position"]).groupBy("key").agg(F.collect_set("position").alias("positions"))
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -239,12 +240,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     may be null or repeat.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
+    # Texts that share this hash by chance also share anchors, which does no harm; spans go by the row written below.
+    keyed = keyed.withColumn("hashed", F.xxhash64("doc_id", "text"))
     # Only texts that may hold repeats are carried on; the results of the others are known here.
     path = f"{shared_root(docs.sparkSession)}/repeats-{uuid.uuid4()}"
     carried = F.col("text") if return_text else F.when(F.col("positions").isNotNull(), F.col("text"))
-    (keyed.join(_repeated_anchors(keyed.select("key", "text"), length), "key", "left")
-     .select("key", "doc_id", "positions", carried.alias("text"), F.octet_length("text").cast("bigint").alias("n_bytes"),
+    anchors = _repeated_anchors(keyed.select(F.col("hashed").alias("key"), "text"), length).withColumnRenamed("key", "hashed")
+    (keyed.join(anchors, "hashed", "left")
+     .select(F.monotonically_increasing_id().alias("key"), "doc_id", "positions", carried.alias("text"), F.octet_length("text").cast("bigint").alias("n_bytes"),
              F.sha2("text", 256).alias("sha")).write.option("compression", "zstd").parquet(path))
     texts = docs.sparkSession.read.parquet(path)
     spans = (_repeated_spans(texts.where("positions is not null"), length).groupBy("key")
