@@ -3,8 +3,8 @@
 Two 64-bit fingerprints at most ``2 r`` bits apart have a common variant: a value at most ``r`` bits from
 both. So every fingerprint stands for all its variants within ``r`` bits, and fingerprints that meet at
 a variant are linked. The space of variants is cut into slices by a linear code, and a task forms the
-variants of one slice from the fingerprints that have any there. That spreads every group of copies
-evenly over the slices and moves at most one fingerprint per slice in place of its variants.
+variants of one slice from the fingerprints that have any there. That spreads every group of near copies
+over the slices and moves a few dozen copies of a fingerprint in place of its variants.
 """
 
 from __future__ import annotations
@@ -55,12 +55,13 @@ def add_fingerprints(docs: DataFrame, text: str = "text", words: int = 4, keep:
 class VariantSlices:
     """All changes of up to ``radius`` bits, by the slice they move a fingerprint to.
 
-    The slice of a value is the exclusive or of a fixed code of each bit set in it, so a change moves any
-    value by the same code.
+    Each bit of a slice's number is the parity of its own share of a value's bits, so a change moves any value by
+    the same code. Bits of one share move it alike: with s slice bits, two changed bits lead to at most
+    1 + s + s (s - 1) / 2 slices, so a fingerprint is sent to few of them however many there are.
     """
 
     def __init__(self, radius: int, slice_bits: int) -> None:
-        codes = np.random.default_rng(1).integers(0, 1 << slice_bits, 64).tolist()
+        codes = [1 << bit % slice_bits for bit in range(64)]
         changes, moves = [], []
         for size in range(radius + 1):
             for bits in combinations(range(64), size):
