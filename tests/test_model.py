@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.model import fit_fare_model, growth_curve, rmse_of, split_rows, training_rows, with_estimate
+from tripmart.operators.model import _split_memory_mb, fare_pipeline, fit_fare_model, growth_curve, rmse_of, split_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares
 from tripmart.plans.batch import read_model_metrics
 from tripmart.plans.stages import train_and_save
@@ -54,6 +54,15 @@ def test_forest_beats_the_mean_and_reloads_exactly(spark, rows, small_model, scr
     assert a == b
 
 
+def test_tree_statistics_leave_room_for_cached_rows(spark):
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+    uncounted = heap_mb * (1 - float(spark.conf.get("spark.memory.fraction", "0.6")))
+    budget = _split_memory_mb(spark)
+    # A bin holds four numbers, of which the forest's budget counts three. 32 MiB is the least it can work with.
+    assert budget == 32 or budget * 4 / 3 * spark.sparkContext.defaultParallelism <= uncounted / 2
+    assert not fare_pipeline().getStages()[-1].getCacheNodeIds()
+
+
 def test_growth_curve_ends_at_the_forest_error(spark, rows, small_model):
     test = split_rows(rows).where("is_test").drop("is_test")
     curve = {r.trees: r.rmse for r in growth_curve(small_model, test).collect()}
