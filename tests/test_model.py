@@ -1,6 +1,7 @@
 """Fare model: stable split, quality, reload, growth curve, acceptance and pricing."""
 
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.model import _split_memory_mb, fare_pipeline, fit_fare_model, growth_curve, rmse_of, split_rows, training_rows, with_estimate
+from tripmart.operators.model import _split_memory_mb, deal_rows, fare_pipeline, fit_fare_model, growth_curve, rmse_of, split_rows, training_rows, with_estimate
 from tripmart.operators.quotes import acceptance_checks, predict_fares
 from tripmart.plans.batch import read_model_metrics
 from tripmart.plans.stages import train_and_save
@@ -63,6 +64,24 @@ def test_tree_statistics_leave_room_for_cached_rows(spark):
     assert not fare_pipeline().getStages()[-1].getCacheNodeIds()
 
 
+def test_tree_statistics_follow_the_executors_not_the_driver(spark):
+    sc = spark.sparkContext
+    conf = {"spark.executor.memory": "2g", "spark.executor.cores": "4"}
+    cluster = SimpleNamespace(master="local-cluster[3,4,2048]", getConf=lambda: conf, defaultParallelism=12, _jvm=sc._jvm)
+    assert _split_memory_mb(SimpleNamespace(sparkContext=cluster)) == 64
+    conf["spark.executor.memory"] = "100g"  # room for more is left to cached rows
+    assert _split_memory_mb(SimpleNamespace(sparkContext=cluster)) == 64
+
+
+def test_training_partitions_do_not_grow_with_the_table(spark):
+    def sizes(n):
+        rows = deal_rows(spark.range(0, n, 1, 2), most=100)
+        return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    for n in (2_000, 8_000):
+        assert sum(sizes(n)) == n and max(sizes(n)) <= 110
+
+
 def test_growth_curve_ends_at_the_forest_error(spark, rows, small_model):
     test = split_rows(rows).where("is_test").drop("is_test")
     curve = {r.trees: r.rmse for r in growth_curve(small_model, test).collect()}
