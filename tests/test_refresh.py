@@ -1,6 +1,7 @@
 """Month replacement, resumable loads and the full refresh."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
 from tests.rows import code_tables, raw_trips
 from tripmart.operators.cleaning import clean_trips
+from tripmart.plans import fact_table
 from tripmart.plans.fact_table import load_fact, read_fact, read_quarantine, resumable_load
 from tripmart.plans.refresh import MonthlyFact, full_refresh, reload_month
 from tripmart.plans.stages import CODE_SOURCES
@@ -61,6 +63,14 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, scratch):
     assert resumable_load(spark, files, codes, root, rejected).count() == again.count() + 1
 
 
+def test_groups_of_files_load_at_the_same_time(spark, scratch, monkeypatch):
+    files = os.path.join(scratch, "silver")
+    clean_trips(raw_trips(spark, {}, {})).repartition(2).write.parquet(files)
+    both = threading.Barrier(2, timeout=60)  # broken unless two loads are under way together
+    monkeypatch.setattr(fact_table, "load_fact", lambda *args: both.wait())
+    resumable_load(spark, files, {}, os.path.join(scratch, "fact"), os.path.join(scratch, "rejected"), units=2)
+
+
 def test_full_refresh_is_repeatable(spark, scratch):
     source = data_dir("sf0.001")
     ws = Workspace(os.path.join(scratch, "ws"))
