@@ -1,12 +1,13 @@
 """Boundary rows for cleaning, conversion, filters, lookups and column functions."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import BASE_TRIP, code_tables, raw_trips
-from tripmart.functions.money import fare_label, rint_cents, to_fact_decimal
+from tripmart.functions.money import fare_label, fits_fact_decimal, rint_cents, to_fact_decimal
 from tripmart.functions.temporal import day_name, parse_clock_time, parse_pickup_text, pickup_hour, weekday_monday0
 from tripmart.operators import reports, routes
 from tripmart.operators.cleaning import MissingColumnsError, clean_trips, rename_cast, valid_trip
@@ -52,6 +53,16 @@ def test_decimal_conversion_rounds_half_up_and_flags_wide(spark):
     assert [None if v is None else str(v) for v in got] == ["0.00", "1.01", None, None, "-2.68"]
 
 
+def test_width_check_agrees_with_the_conversion_it_spares(spark):
+    edge = 99_999_999.995
+    sizes = [0.0, 1e8, 1e300, 99_999_999.99, edge, math.nextafter(edge, 0), math.nextafter(edge, 1e9), float("inf")]
+    df = spark.createDataFrame([(x,) for x in [None, NAN, *sizes, *[-x for x in sizes]]], "x double")
+    x = F.col("x")
+    assert df.where(fits_fact_decimal(x) != (x.isNull() | to_fact_decimal(x).isNotNull())).count() == 0
+    checked = trip_reasons(clean_trips(raw_trips(spark, {})), code_tables(spark))
+    assert "decimal(10,2)" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trip_reasons_lists_every_fault(spark):
     silver = clean_trips(raw_trips(
         spark,
