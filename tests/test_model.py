@@ -13,6 +13,7 @@ from tripmart.operators.model import _split_memory_mb, deal_rows, fare_pipeline,
 from tripmart.operators.quotes import acceptance_checks, predict_fares
 from tripmart.plans.batch import read_model_metrics
 from tripmart.plans.stages import train_and_save
+from tripmart.schemas import TRAINING_COLUMNS
 from tripmart.sources.tables import read_table
 
 
@@ -82,6 +83,12 @@ def test_training_partitions_do_not_grow_with_the_table(spark):
         assert sum(sizes(n)) == n and max(sizes(n)) <= 110
 
 
+def test_similar_trips_follow_each_other_in_training(rows):
+    dealt = deal_rows(rows.select(*TRAINING_COLUMNS)).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:-1] for r in dealt) == sorted(tuple(r) for r in rows.select(*TRAINING_COLUMNS).collect())
+    assert all(tuple(a) <= tuple(b) for a, b in zip(dealt, dealt[1:]) if a.part == b.part)
+
+
 def test_growth_curve_ends_at_the_forest_error(spark, rows, small_model):
     test = split_rows(rows).where("is_test").drop("is_test")
     curve = {r.trees: r.rmse for r in growth_curve(small_model, test).collect()}
