@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -83,6 +84,19 @@ def test_training_partitions_do_not_grow_with_the_table(spark):
         assert sum(sizes(n)) == n and max(sizes(n)) <= 110
 
 
+def test_few_trees_grow_at_a_time_and_all_count(spark, rows):
+    model = fit_fare_model(rows, num_trees=12, max_depth=3)
+    forests = [stage for stage in model.stages if isinstance(stage, RandomForestRegressionModel)]
+    assert [f.getNumTrees for f in forests] == [6, 6]
+    trees = [tree for f in forests for tree in f.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == 12  # no two saw the same sample
+    row = model.stages[0].transform(rows.limit(1)).first()
+    mean = sum(tree.predict(row.features) for tree in trees) / 12
+    scored = with_estimate(model, spark.createDataFrame([row]).drop("features"))
+    assert scored.columns == [*TRAINING_COLUMNS, "prediction"]
+    assert math.isclose(scored.first().prediction, mean, rel_tol=1e-9)
+
+
 def test_similar_trips_follow_each_other_in_training(rows):
     dealt = deal_rows(rows.select(*TRAINING_COLUMNS)).withColumn("part", F.spark_partition_id()).collect()
     assert sorted(tuple(r)[:-1] for r in dealt) == sorted(tuple(r) for r in rows.select(*TRAINING_COLUMNS).collect())
