@@ -84,6 +84,12 @@ def test_training_partitions_do_not_grow_with_the_table(spark):
         assert sum(sizes(n)) == n and max(sizes(n)) <= 110
 
 
+def test_every_task_slot_gets_as_many_training_partitions(spark):
+    slots = spark.sparkContext.defaultParallelism
+    for n in (1, 100 * slots + 1, 250 * slots):
+        assert deal_rows(spark.range(n), most=100).rdd.getNumPartitions() % slots == 0
+
+
 def test_few_trees_grow_at_a_time_and_all_count(spark, rows):
     model = fit_fare_model(rows, num_trees=12, max_depth=3)
     forests = [stage for stage in model.stages if isinstance(stage, RandomForestRegressionModel)]
